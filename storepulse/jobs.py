@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import customers, retention, traffic, turnover, users
+from storepulse.plans import (activity, customers, feed, quality, retention, sessions, traffic, turnover,
+                              users)
+from storepulse.session import new_work_dir
 from storepulse.sources.lake import read_parquet_table
+from storepulse.streaming import jobs as streams
+from storepulse.streaming.source import feed_stream
 
 
 def _t(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
@@ -154,3 +158,169 @@ def view_index_for_top_shops(spark, lake_dir):
 
 def cohort_retention(spark, lake_dir):
     return retention.cohort_retention(_t(spark, lake_dir, "user_view"))
+
+
+# --- activity series ------------------------------------------------------------
+
+
+def daily_shop_payments(spark, lake_dir):
+    return activity.daily_shop_payments(_t(spark, lake_dir, "user_pay"))
+
+
+def daily_shop_views(spark, lake_dir):
+    return activity.daily_shop_views(_t(spark, lake_dir, "user_view"))
+
+
+def dense_daily_payment_series(spark, lake_dir):
+    return activity.dense_daily_payment_series(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+def rolling_7day_payments(spark, lake_dir):
+    return activity.rolling_7day_payments(_t(spark, lake_dir, "user_pay"))
+
+
+def week_over_week_growth(spark, lake_dir):
+    return activity.week_over_week_growth(_t(spark, lake_dir, "user_pay"))
+
+
+def hourly_payment_profile(spark, lake_dir):
+    return activity.hourly_payment_profile(_t(spark, lake_dir, "user_pay"))
+
+
+def peak_hour_per_shop(spark, lake_dir):
+    return activity.peak_hour_per_shop(_t(spark, lake_dir, "user_pay"))
+
+
+def weekday_payment_profile(spark, lake_dir):
+    return activity.weekday_payment_profile(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"),
+                                            _t(spark, lake_dir, "shop_info"))
+
+
+def longest_inactive_gap(spark, lake_dir):
+    return activity.longest_inactive_gap(_t(spark, lake_dir, "user_pay"))
+
+
+def dormant_shops(spark, lake_dir):
+    return activity.dormant_shops(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+# --- data quality ------------------------------------------------------------------
+
+def load_shop_dimension(spark, lake_dir):
+    return quality.load_shop_dimension(_t(spark, lake_dir, "shop_info"))
+
+
+def shops_without_activity(spark, lake_dir):
+    return quality.shops_without_activity(_t(spark, lake_dir, "shop_info"), _t(spark, lake_dir, "user_pay"),
+                                          _t(spark, lake_dir, "user_view"))
+
+
+def orphan_shop_events(spark, lake_dir):
+    return quality.orphan_shop_events(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"),
+                                      _t(spark, lake_dir, "shop_info"))
+
+
+def duplicate_event_groups(spark, lake_dir):
+    return quality.duplicate_event_groups(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"))
+
+
+def event_quality_summary(spark, lake_dir):
+    return quality.event_quality_summary(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"),
+                                         _t(spark, lake_dir, "shop_info"))
+
+
+def shop_info_violations(spark, lake_dir):
+    return quality.shop_info_violations(_t(spark, lake_dir, "shop_info"), _t(spark, lake_dir, "city_ref"),
+                                        _t(spark, lake_dir, "category_ref"))
+
+
+# --- sessions and view-to-pay links --------------------------------------------------
+
+def user_view_sessions(spark, lake_dir):
+    return sessions.user_view_sessions(_t(spark, lake_dir, "user_view"))
+
+
+def last_view_before_payment(spark, lake_dir):
+    return sessions.last_view_before_payment(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"))
+
+
+def view_pay_attribution(spark, lake_dir):
+    return sessions.view_pay_attribution(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"))
+
+
+# --- the message feed, in batch -------------------------------------------------------
+
+def ingest_log_lines(spark, lake_dir):
+    """Valid feed messages, each once, as typed events."""
+    return feed.valid_events(_t(spark, lake_dir, "log_lines"))
+
+
+def quarantine_log_lines(spark, lake_dir):
+    return feed.rejected_messages(_t(spark, lake_dir, "log_lines"))
+
+
+def late_arrival_report(spark, lake_dir):
+    return feed.late_arrival_report(_t(spark, lake_dir, "log_lines"))
+
+
+# --- the message feed, streamed ---------------------------------------------------------
+# Each job streams the whole feed table once into a fresh folder under the
+# session's checkpoint root and returns the result read back from there.
+
+def _stream_dirs(spark, name):
+    work = new_work_dir(spark, name)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def _await(queries):
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_ingest_log_lines(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_ingest_log_lines")
+    _await(streams.start_ingest(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_ingested(spark, out)
+
+
+def stream_daily_shop_counts(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_daily_shop_counts")
+    _await(streams.start_daily_shop_counts(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_daily_shop_counts(spark, out)
+
+
+def stream_hourly_views(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_hourly_views")
+    _await(streams.start_hourly_views(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_window_views(spark, out)
+
+
+def stream_sliding_view_counts(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_sliding_view_counts")
+    _await(streams.start_sliding_views(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_window_views(spark, out)
+
+
+def stream_running_turnover(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_running_turnover")
+    shops = _t(spark, lake_dir, "shop_info")
+    _await(streams.start_running_turnover(feed_stream(spark, lake_dir), shops, out, ckpt))
+    return streams.read_running_turnover(spark, out, shops)
+
+
+def stream_feed_progress(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_feed_progress")
+    _await(streams.start_feed_progress(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_feed_progress(spark, out)
+
+
+def stream_view_sessions(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "stream_view_sessions")
+    _await(streams.start_view_sessions(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_view_sessions(spark, out)
+
+
+def daily_rollup_merge(spark, lake_dir):
+    out, ckpt = _stream_dirs(spark, "daily_rollup_merge")
+    _await(streams.start_daily_rollup(feed_stream(spark, lake_dir), out, ckpt))
+    return streams.read_daily_rollup(spark, out)
