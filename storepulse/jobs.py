@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import (activity, customers, feed, quality, retention, sessions, traffic, turnover,
-                              users)
+from storepulse.plans import (activity, approx, customers, feed, network, quality, retention, sessions,
+                              traffic, turnover, users)
 from storepulse.session import new_work_dir
 from storepulse.sources.lake import read_parquet_table
 from storepulse.streaming import jobs as streams
@@ -112,6 +112,11 @@ def top_users_by_payments(spark, lake_dir):
     return users.top_users_by_payments(_t(spark, lake_dir, "user_pay"))
 
 
+def city_daily_active_users(spark, lake_dir):
+    return users.city_daily_active_users(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"),
+                                         _t(spark, lake_dir, "shop_info"))
+
+
 # --- traffic --------------------------------------------------------------------
 
 def calendar_views_report(spark, lake_dir):
@@ -324,3 +329,35 @@ def daily_rollup_merge(spark, lake_dir):
     out, ckpt = _stream_dirs(spark, "daily_rollup_merge")
     _await(streams.start_daily_rollup(feed_stream(spark, lake_dir), out, ckpt))
     return streams.read_daily_rollup(spark, out)
+
+
+# --- approximate answers ---------------------------------------------------------------
+
+def approx_distinct_payers(spark, lake_dir):
+    return approx.approx_distinct_payers(_t(spark, lake_dir, "user_pay"))
+
+
+def approx_daily_active_users(spark, lake_dir):
+    return approx.approx_daily_active_users(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"))
+
+
+def approx_median_daily_payments(spark, lake_dir):
+    return approx.approx_median_daily_payments(_t(spark, lake_dir, "user_pay"))
+
+
+def approx_heavy_hitter_shops(spark, lake_dir):
+    return approx.approx_heavy_hitter_shops(_t(spark, lake_dir, "user_view"))
+
+
+# --- the shared-customer graph ------------------------------------------------------------
+
+def shop_co_customer_similarity(spark, lake_dir):
+    return network.shop_co_customer_similarity(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+def shop_customer_components(spark, lake_dir):
+    return network.shop_customer_components(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+def shop_graph_rank(spark, lake_dir):
+    return network.shop_graph_rank(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))

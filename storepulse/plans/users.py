@@ -36,3 +36,25 @@ def top_users_by_payments(pay: DataFrame, k: int = 100) -> DataFrame:
                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("payments")))
     order = [F.col("payments").desc(), F.col("user_id")]
     return with_rank(top_k(counts, order, k), order).select("rank", "user_id", "payments")
+
+
+def city_daily_active_users(pay: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
+    """Distinct payers, viewers and active users per city code and date.
+
+    Rows are first reduced to one per (city, date, user) with two flags, so a
+    user active in both logs counts once in ``active_users``.
+    """
+    def timed(events: DataFrame, paid: int) -> DataFrame:
+        return (events.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
+                      .select("shop_id", "user_id", F.to_date("time_stamp").alias("day"),
+                              F.lit(paid).alias("paid"), F.lit(1 - paid).alias("viewed")))
+
+    cities = shops.where(F.col("city_code").isNotNull()).select("shop_id", "city_code")
+    per_user = (timed(pay, 1).unionByName(timed(views, 0))
+                .join(cities, "shop_id")
+                .groupBy("city_code", "day", "user_id")
+                .agg(F.max("paid").alias("paid"), F.max("viewed").alias("viewed")))
+    return (per_user.groupBy("city_code", "day")
+                    .agg(F.sum("paid").cast("long").alias("payers"),
+                         F.sum("viewed").cast("long").alias("viewers"),
+                         F.count(F.lit(1)).alias("active_users")))

@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each statement reads the tables as views under their own names and is used
+by the tests to check the Spark jobs at full table size.  Rounding to two
+places goes through a decimal of the double's shortest text, which matches
+Spark's ``ROUND`` on doubles; divisions that may hit zero use ``NULLIF``.
+"""
+
+QUERIES: dict[str, str] = {}
