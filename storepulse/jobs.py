@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import (activity, approx, customers, feed, network, quality, retention, sessions,
-                              traffic, turnover, users)
+from storepulse.plans import (activity, approx, customers, feed, models, network, quality, reports,
+                              retention, sessions, traffic, turnover, users)
 from storepulse.session import new_work_dir
-from storepulse.sources.lake import read_parquet_table
+from storepulse.sources.lake import Lake, read_parquet_table
+from storepulse.sources.sinks import ParquetSink
 from storepulse.streaming import jobs as streams
 from storepulse.streaming.source import feed_stream
 
@@ -361,3 +362,25 @@ def shop_customer_components(spark, lake_dir):
 
 def shop_graph_rank(spark, lake_dir):
     return network.shop_graph_rank(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+# --- models ------------------------------------------------------------------------------
+
+def daily_payment_forecast(spark, lake_dir):
+    return models.daily_payment_forecast(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+def shop_profile_clusters(spark, lake_dir):
+    return models.shop_profile_clusters(_t(spark, lake_dir, "user_pay"))
+
+
+def shop_recommendations(spark, lake_dir):
+    return models.shop_recommendations(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+# --- publishing ----------------------------------------------------------------------------
+
+def report_suite_run(spark, lake_dir):
+    """Publish the seven reports as Parquet tables under a fresh folder of the checkpoint root."""
+    sink = ParquetSink(new_work_dir(spark, "reports"))
+    return reports.run_report_suite(spark, Lake(location=lake_dir), sink)

@@ -170,3 +170,88 @@ def payments_per_payer_histogram(pay: DataFrame) -> DataFrame:
                    .groupBy("shop_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
     return (per_user.groupBy("shop_id", F.col("n").alias("payments_per_payer"))
                     .agg(F.count(F.lit(1)).alias("payers")))
+
+
+# Reference SQL (DuckDB) for the functions above, with the default segment.
+SPEND_PER_PAYER_SQL = """
+SELECT a.shop_id, CAST(a.payments AS BIGINT) AS payments, CAST(a.payers AS BIGINT) AS payers,
+       s.cate_3_name AS category, s.city_name, s.per_pay, s.score,
+       (CAST(s.per_pay AS BIGINT) * a.payments) / NULLIF(a.payers, 0) AS spend_per_payer
+FROM (SELECT shop_id, count(*) AS payments, count(DISTINCT user_id) AS payers FROM user_pay GROUP BY shop_id) a
+JOIN shop_info s ON a.shop_id = s.shop_id
+"""
+
+CUSTOMER_SPEND_SQL = """
+SELECT p.shop_id, p.user_id, CAST(count(p.user_id) AS BIGINT) AS user_payments,
+       CAST(s.per_pay AS BIGINT) * count(p.user_id) AS user_spend
+FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id
+WHERE s.city_code IN (10, 20, 21, 755) AND s.cate_3_code = 1
+GROUP BY p.shop_id, p.user_id, s.per_pay
+"""
+
+MAX_CUSTOMER_SPEND_SQL = """
+SELECT c.shop_id, s.score, max(c.user_spend) AS top_spend
+FROM (""" + CUSTOMER_SPEND_SQL + """) c JOIN shop_info s ON c.shop_id = s.shop_id
+GROUP BY c.shop_id, s.score
+"""
+
+_POPULARITY_CTE = """
+WITH seg AS (SELECT * FROM shop_info WHERE city_code IN (10, 20, 21, 755) {category}),
+per_user AS (
+  SELECT p.shop_id, p.user_id, count(*) AS n, count(p.user_id) AS c
+  FROM user_pay p WHERE p.shop_id IN (SELECT shop_id FROM seg) GROUP BY p.shop_id, p.user_id),
+spread AS (
+  SELECT shop_id, sum(n) AS payments, count(user_id) AS payers, max(c) AS top_count
+  FROM per_user GROUP BY shop_id),
+scored AS (
+  SELECT s.shop_id, s.city_name, s.cate_3_name AS category, s.city_code, s.cate_3_code,
+         0.7 * (s.score / 5) + 0.3 * (((CAST(s.per_pay AS BIGINT) * sp.payments) / NULLIF(sp.payers, 0))
+                                       / NULLIF(CAST(s.per_pay AS BIGINT) * sp.top_count, 0)) AS raw
+  FROM spread sp JOIN seg s ON sp.shop_id = s.shop_id),
+rounded AS (
+  SELECT *, CAST(round(CAST(CAST(raw AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS popularity FROM scored)
+"""
+
+POPULAR_SHOPS_SQL = _POPULARITY_CTE.format(category="AND cate_3_code = 1") + """
+SELECT shop_id, city_name, category, popularity
+FROM rounded ORDER BY popularity DESC NULLS LAST, shop_id LIMIT 5
+"""
+
+POPULARITY_BY_CATEGORY_SQL = _POPULARITY_CTE.format(category="") + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cate_3_code ORDER BY popularity DESC NULLS LAST, shop_id) AS rk
+  FROM rounded WHERE cate_3_code IS NOT NULL)
+SELECT CAST(cate_3_code AS INTEGER) AS group_value, CAST(rk AS INTEGER) AS rank, shop_id, city_name, category,
+       popularity
+FROM ranked WHERE rk <= 5
+"""
+
+REPEAT_PAYER_RATE_SQL = """
+WITH u AS (
+  SELECT shop_id, user_id, count(DISTINCT CAST(time_stamp AS DATE)) AS days
+  FROM user_pay WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL
+    AND shop_id IN (SELECT shop_id FROM shop_info)
+  GROUP BY shop_id, user_id)
+SELECT shop_id, CAST(count(*) AS BIGINT) AS payers, CAST(count(*) FILTER (WHERE days >= 2) AS BIGINT) AS repeat_payers,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS repeat_rate
+FROM u GROUP BY shop_id
+"""
+
+NEW_VS_RETURNING_PAYERS_SQL = """
+WITH d AS (
+  SELECT DISTINCT shop_id, user_id, CAST(time_stamp AS DATE) AS day FROM user_pay
+  WHERE user_id IS NOT NULL AND shop_id IS NOT NULL AND time_stamp IS NOT NULL),
+f AS (SELECT shop_id, user_id, min(day) AS first_day FROM d GROUP BY shop_id, user_id)
+SELECT d.shop_id, d.day, CAST(count(*) AS BIGINT) AS payers,
+       CAST(count(*) FILTER (WHERE d.day = f.first_day) AS BIGINT) AS new_payers,
+       CAST(count(*) FILTER (WHERE d.day > f.first_day) AS BIGINT) AS returning_payers
+FROM d JOIN f ON d.shop_id = f.shop_id AND d.user_id = f.user_id
+GROUP BY d.shop_id, d.day
+"""
+
+PAYMENTS_PER_PAYER_HISTOGRAM_SQL = """
+SELECT shop_id, n AS payments_per_payer, CAST(count(*) AS BIGINT) AS payers
+FROM (SELECT shop_id, user_id, CAST(count(*) AS BIGINT) AS n FROM user_pay
+      WHERE user_id IS NOT NULL AND shop_id IS NOT NULL GROUP BY shop_id, user_id)
+GROUP BY shop_id, n
+"""

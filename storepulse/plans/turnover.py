@@ -140,3 +140,90 @@ def shop_rank_within_city(pay: DataFrame, shops: DataFrame) -> DataFrame:
     w = Window.partitionBy("city_code").orderBy(F.col("payments").desc())
     return per_shop.select("shop_id", "city_code", "payments",
                            F.rank().over(w).cast("int").alias("city_rank"))
+
+
+# Reference SQL (DuckDB) stating the results of the functions above over the
+# raw tables.  ROUND goes through the double's shortest decimal text so that
+# halves round like Spark's ROUND on doubles.
+ACTIVE_DAYS_SQL = """
+SELECT shop_id, CAST(count(DISTINCT CAST(time_stamp AS DATE)) AS BIGINT) AS active_days
+FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY shop_id
+"""
+
+ESTIMATED_TURNOVER_SQL = """
+SELECT p.shop_id, CAST(p.payments AS BIGINT) AS payments,
+       CAST(s.per_pay AS BIGINT) * p.payments AS turnover
+FROM (SELECT shop_id, count(*) AS payments FROM user_pay GROUP BY shop_id) p
+JOIN shop_info s ON p.shop_id = s.shop_id
+"""
+
+TOP_DAILY_TURNOVER_SQL = """
+WITH stats AS (
+  SELECT shop_id, count(*) AS payments, count(DISTINCT CAST(time_stamp AS DATE)) AS active_days
+  FROM user_pay WHERE shop_id IS NOT NULL GROUP BY shop_id),
+t AS (
+  SELECT st.shop_id, CAST(s.per_pay AS BIGINT) * st.payments AS turnover,
+         CAST(st.active_days AS BIGINT) AS active_days
+  FROM stats st JOIN shop_info s ON st.shop_id = s.shop_id WHERE st.active_days > 0)
+SELECT shop_id, turnover, active_days,
+       CAST(round(CAST(CAST(turnover / active_days AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)
+         AS avg_daily_turnover
+FROM t ORDER BY avg_daily_turnover DESC NULLS LAST, shop_id LIMIT 10
+"""
+
+TOP_TURNOVER_PER_VIEW_DAY_SQL = """
+WITH t AS (
+  SELECT p.shop_id, CAST(s.per_pay AS BIGINT) * p.payments AS turnover, v.view_days
+  FROM (SELECT shop_id, count(*) AS payments FROM user_pay GROUP BY shop_id) p
+  JOIN shop_info s ON p.shop_id = s.shop_id
+  JOIN (SELECT shop_id, CAST(count(DISTINCT CAST(time_stamp AS DATE)) AS BIGINT) AS view_days
+        FROM user_view WHERE time_stamp IS NOT NULL AND shop_id IS NOT NULL GROUP BY shop_id) v
+    ON p.shop_id = v.shop_id)
+SELECT shop_id, turnover, view_days, turnover / view_days AS turnover_per_view_day
+FROM t ORDER BY turnover_per_view_day DESC NULLS LAST, shop_id LIMIT 3
+"""
+
+TOP_SHOPS_PER_CITY_CATEGORY_SQL = """
+WITH t AS (
+  SELECT s.city_code, s.cate_3_code, p.shop_id, CAST(s.per_pay AS BIGINT) * p.payments AS turnover
+  FROM (SELECT shop_id, count(*) AS payments FROM user_pay GROUP BY shop_id) p
+  JOIN shop_info s ON p.shop_id = s.shop_id
+  WHERE s.per_pay IS NOT NULL AND s.city_code IS NOT NULL AND s.cate_3_code IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY city_code, cate_3_code ORDER BY turnover DESC, shop_id) AS rk
+      FROM t)
+SELECT CAST(city_code AS INTEGER) AS city_code, CAST(cate_3_code AS INTEGER) AS cate_3_code,
+       CAST(rk AS INTEGER) AS rank, shop_id, turnover
+FROM r WHERE rk <= 3
+"""
+
+CITY_CATEGORY_TURNOVER_CUBE_SQL = """
+WITH j AS (
+  SELECT s.city_code, s.cate_3_code, p.shop_id, s.per_pay
+  FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id)
+SELECT CASE WHEN grouping(city_code) = 0 AND grouping(cate_3_code) = 0 THEN 'city_category'
+            WHEN grouping(city_code) = 0 THEN 'city'
+            WHEN grouping(cate_3_code) = 0 THEN 'category' ELSE 'all' END AS level,
+       CAST(city_code AS INTEGER) AS city_code, CAST(cate_3_code AS INTEGER) AS cate_3_code,
+       CAST(count(DISTINCT shop_id) AS BIGINT) AS shops, CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(per_pay) AS BIGINT) AS turnover
+FROM j GROUP BY CUBE (city_code, cate_3_code)
+"""
+
+MONTHLY_TURNOVER_BY_CITY_SQL = """
+SELECT CAST(s.city_code AS INTEGER) AS city_code, CAST(date_trunc('month', p.time_stamp) AS DATE) AS month_start,
+       CAST(count(*) AS BIGINT) AS payments, CAST(count(DISTINCT p.user_id) AS BIGINT) AS payers,
+       CAST(sum(s.per_pay) AS BIGINT) AS turnover
+FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id
+WHERE p.time_stamp IS NOT NULL AND s.city_code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SHOP_RANK_WITHIN_CITY_SQL = """
+WITH t AS (
+  SELECT p.shop_id, s.city_code, p.payments
+  FROM (SELECT shop_id, CAST(count(*) AS BIGINT) AS payments FROM user_pay GROUP BY shop_id) p
+  JOIN shop_info s ON p.shop_id = s.shop_id WHERE s.city_code IS NOT NULL)
+SELECT shop_id, CAST(city_code AS INTEGER) AS city_code, payments,
+       CAST(rank() OVER (PARTITION BY city_code ORDER BY payments DESC) AS INTEGER) AS city_rank
+FROM t
+"""
