@@ -147,3 +147,94 @@ def dormant_shops(pay: DataFrame, shops: DataFrame, end=HISTORY[1], quiet_days:
     return (last.where(F.col("last_day") < F.date_sub(end_date, quiet_days - 1))
                 .select("shop_id", "last_day",
                         F.datediff(end_date, "last_day").cast("int").alias("days_since"), "payments"))
+
+
+# Reference SQL (DuckDB) for the functions above.
+DAILY_SHOP_PAYMENTS_SQL = """
+SELECT shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS payments,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS payers
+FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_SHOP_VIEWS_SQL = """
+SELECT shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS views,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS viewers
+FROM user_view WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2
+"""
+
+DENSE_DAILY_PAYMENT_SERIES_SQL = """
+WITH c AS (
+  SELECT shop_id, CAST(time_stamp AS DATE) AS day, count(*) AS payments FROM user_pay
+  WHERE CAST(time_stamp AS DATE) BETWEEN DATE '2015-06-01' AND DATE '2016-10-31'
+    AND shop_id IN (SELECT shop_id FROM shop_info)
+  GROUP BY 1, 2),
+f AS (SELECT shop_id, min(day) AS first_day FROM c GROUP BY shop_id),
+g AS (SELECT shop_id, CAST(unnest(generate_series(first_day, DATE '2016-10-31', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM f)
+SELECT g.shop_id, g.day, CAST(coalesce(c.payments, 0) AS BIGINT) AS payments
+FROM g LEFT JOIN c ON g.shop_id = c.shop_id AND g.day = c.day
+"""
+
+ROLLING_7DAY_PAYMENTS_SQL = """
+WITH c AS (SELECT shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS payments FROM user_pay
+           WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2)
+SELECT a.shop_id, a.day, a.payments, CAST(sum(b.payments) AS BIGINT) AS payments_7d
+FROM c a JOIN c b ON a.shop_id = b.shop_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.shop_id, a.day, a.payments
+"""
+
+WEEK_OVER_WEEK_GROWTH_SQL = """
+WITH w AS (SELECT shop_id, CAST(date_trunc('week', time_stamp) AS DATE) AS week_start,
+                  CAST(count(*) AS BIGINT) AS payments
+           FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2)
+SELECT a.shop_id, a.week_start, a.payments, CAST(coalesce(b.payments, 0) AS BIGINT) AS prev_payments,
+       (a.payments - coalesce(b.payments, 0)) / NULLIF(coalesce(b.payments, 0), 0) AS growth
+FROM w a LEFT JOIN w b ON a.shop_id = b.shop_id AND b.week_start = a.week_start - 7
+"""
+
+HOURLY_PAYMENT_PROFILE_SQL = """
+WITH h AS (SELECT shop_id, CAST(hour(time_stamp) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS payments
+           FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2)
+SELECT shop_id, hour, payments, payments / sum(payments) OVER (PARTITION BY shop_id) AS share FROM h
+"""
+
+PEAK_HOUR_PER_SHOP_SQL = """
+WITH h AS (SELECT shop_id, CAST(hour(time_stamp) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS payments
+           FROM user_pay WHERE shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY payments DESC, hour) AS rk FROM h)
+SELECT shop_id, hour AS peak_hour, payments AS peak_payments FROM r WHERE rk = 1
+"""
+
+WEEKDAY_PAYMENT_PROFILE_SQL = """
+WITH e AS (
+  SELECT s.city_code, isodow(p.time_stamp) AS weekday, 1 AS is_pay FROM user_pay p
+  JOIN shop_info s ON p.shop_id = s.shop_id WHERE p.time_stamp IS NOT NULL AND s.city_code IS NOT NULL
+  UNION ALL
+  SELECT s.city_code, isodow(v.time_stamp), 0 FROM user_view v
+  JOIN shop_info s ON v.shop_id = s.shop_id WHERE v.time_stamp IS NOT NULL AND s.city_code IS NOT NULL)
+SELECT CAST(city_code AS INTEGER) AS city_code, CAST(weekday AS INTEGER) AS weekday,
+       CAST(count(*) FILTER (WHERE is_pay = 1) AS BIGINT) AS payments,
+       CAST(count(*) FILTER (WHERE is_pay = 0) AS BIGINT) AS views
+FROM e GROUP BY 1, 2
+"""
+
+LONGEST_INACTIVE_GAP_SQL = """
+WITH d AS (SELECT DISTINCT shop_id, CAST(time_stamp AS DATE) AS day FROM user_pay
+           WHERE shop_id IS NOT NULL AND CAST(time_stamp AS DATE) BETWEEN DATE '2015-06-01' AND DATE '2016-10-31'),
+g AS (SELECT shop_id, day, lag(day) OVER (PARTITION BY shop_id ORDER BY day) AS prev FROM d),
+gg AS (SELECT shop_id, day, coalesce(day - prev - 1, 0) AS gap, prev + 1 AS gap_start FROM g),
+best AS (SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY gap DESC, gap_start) AS rk FROM gg),
+span AS (SELECT shop_id, min(day) AS first_day, max(day) AS last_day FROM d GROUP BY shop_id)
+SELECT span.shop_id, first_day, last_day, CAST(gap AS INTEGER) AS gap_days,
+       CASE WHEN gap > 0 THEN CAST(gap_start AS DATE) END AS gap_start
+FROM span JOIN best ON span.shop_id = best.shop_id AND best.rk = 1
+"""
+
+DORMANT_SHOPS_SQL = """
+WITH p AS (SELECT shop_id, max(CAST(time_stamp AS DATE)) AS last_day, CAST(count(*) AS BIGINT) AS payments
+           FROM user_pay WHERE time_stamp IS NOT NULL AND CAST(time_stamp AS DATE) <= DATE '2016-10-31'
+             AND shop_id IN (SELECT shop_id FROM shop_info)
+           GROUP BY shop_id)
+SELECT shop_id, last_day, CAST(DATE '2016-10-31' - last_day AS INTEGER) AS days_since, payments
+FROM p WHERE last_day < DATE '2016-10-31' - 29
+"""

@@ -129,3 +129,65 @@ def shop_info_violations(shops: DataFrame, city_ref: DataFrame, category_ref: Da
     problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                         lambda x: x.isNotNull())
     return s.select("shop_id", F.explode(problems).alias("problem"))
+
+
+# Reference SQL (DuckDB) for the functions above.
+LOAD_SHOP_DIMENSION_SQL = """
+SELECT shop_id, city_name, city_code, cate_3_name, cate_3_code, per_pay, score FROM shop_info
+"""
+
+SHOPS_WITHOUT_ACTIVITY_SQL = """
+SELECT shop_id, city_code, cate_3_code FROM shop_info
+WHERE shop_id NOT IN (SELECT shop_id FROM user_pay WHERE shop_id IS NOT NULL
+                      UNION SELECT shop_id FROM user_view WHERE shop_id IS NOT NULL)
+"""
+
+ORPHAN_SHOP_EVENTS_SQL = """
+WITH e AS (SELECT shop_id, time_stamp, 1 AS is_pay FROM user_pay
+           UNION ALL SELECT shop_id, time_stamp, 0 FROM user_view)
+SELECT shop_id, CAST(count(*) FILTER (WHERE is_pay = 1) AS BIGINT) AS payments,
+       CAST(count(*) FILTER (WHERE is_pay = 0) AS BIGINT) AS views,
+       min(time_stamp) AS first_seen, max(time_stamp) AS last_seen
+FROM e WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM shop_info)
+GROUP BY shop_id
+"""
+
+DUPLICATE_EVENT_GROUPS_SQL = """
+SELECT * FROM (
+  SELECT 'user_pay' AS log, user_id, shop_id, time_stamp, CAST(count(*) AS BIGINT) AS copies
+  FROM user_pay GROUP BY ALL
+  UNION ALL
+  SELECT 'user_view', user_id, shop_id, time_stamp, CAST(count(*) AS BIGINT) FROM user_view GROUP BY ALL)
+WHERE copies >= 2
+"""
+
+EVENT_QUALITY_SUMMARY_SQL = """
+WITH e AS (SELECT 'user_pay' AS log, * FROM user_pay UNION ALL SELECT 'user_view', * FROM user_view),
+r AS (SELECT e.*, CAST(e.time_stamp AS DATE) AS day, s.shop_id IS NOT NULL AS known
+      FROM e LEFT JOIN shop_info s ON e.shop_id = s.shop_id),
+g AS (SELECT log, day, user_id, shop_id, time_stamp, bool_or(known) AS known, count(*) AS n FROM r GROUP BY ALL)
+SELECT log, day, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE user_id IS NULL), 0) AS BIGINT) AS null_user,
+       CAST(coalesce(sum(n) FILTER (WHERE shop_id IS NULL), 0) AS BIGINT) AS null_shop,
+       CAST(coalesce(sum(n) FILTER (WHERE shop_id IS NOT NULL AND NOT known), 0) AS BIGINT) AS unknown_shop,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated
+FROM g GROUP BY log, day
+"""
+
+SHOP_INFO_VIOLATIONS_SQL = """
+WITH s AS (
+  SELECT s.*, c.city_name AS ref_city, k.cate_3_name AS ref_cate,
+         regexp_replace(regexp_replace(s.city_name, '^[ \\t\\n\\x0B\\f\\r　]+|[ \\t\\n\\x0B\\f\\r　]+$', '', 'g'),
+                        '市$', '') AS city_clean,
+         regexp_replace(s.cate_3_name, '^[ \\t\\n\\x0B\\f\\r　]+|[ \\t\\n\\x0B\\f\\r　]+$', '', 'g') AS cate_clean
+  FROM shop_info s LEFT JOIN city_ref c ON s.city_code = c.city_code
+  LEFT JOIN category_ref k ON s.cate_3_code = k.cate_3_code)
+SELECT shop_id, 'city_code' AS problem FROM s WHERE ref_city IS NULL
+UNION ALL SELECT shop_id, 'city_name' FROM s
+  WHERE ref_city IS NOT NULL AND (city_name IS NULL OR city_clean <> ref_city)
+UNION ALL SELECT shop_id, 'cate_3_code' FROM s WHERE ref_cate IS NULL
+UNION ALL SELECT shop_id, 'cate_3_name' FROM s
+  WHERE ref_cate IS NOT NULL AND (cate_3_name IS NULL OR cate_clean <> ref_cate)
+UNION ALL SELECT shop_id, 'per_pay' FROM s WHERE per_pay IS NULL OR per_pay < 1
+UNION ALL SELECT shop_id, 'score' FROM s WHERE score IS NOT NULL AND (score < 0 OR score > 5)
+"""

@@ -84,3 +84,55 @@ def cohort_retention(views: DataFrame, start=OCTOBER_2016[0], end=OCTOBER_2016[1
                 .select("shop_id", "day", "cohort_size",
                         F.coalesce("active", F.lit(0)).alias("active"))
                 .withColumn("retention", F.col("active") / F.col("cohort_size")))
+
+
+# Reference SQL (DuckDB).  The percentage text of retention_report follows
+# Java's double formatting, so that report is checked in tests instead.
+_TOP_PER_VIEW_DAY_IDS = """
+  SELECT p.shop_id FROM (SELECT shop_id, count(*) AS payments FROM user_pay GROUP BY shop_id) p
+  JOIN shop_info s ON p.shop_id = s.shop_id
+  JOIN (SELECT shop_id, count(DISTINCT CAST(time_stamp AS DATE)) AS view_days
+        FROM user_view WHERE time_stamp IS NOT NULL AND shop_id IS NOT NULL GROUP BY shop_id) v
+    ON p.shop_id = v.shop_id
+  ORDER BY (CAST(s.per_pay AS BIGINT) * p.payments) / v.view_days DESC NULLS LAST, p.shop_id LIMIT 3"""
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS events
+FROM user_pay
+WHERE CAST(time_stamp AS DATE) BETWEEN DATE '2016-10-01' AND DATE '2016-10-31'
+  AND shop_id IN ({_TOP_PER_VIEW_DAY_IDS})
+GROUP BY 1, 2
+"""
+
+_TOP_DAILY_TURNOVER_IDS = """
+  SELECT st.shop_id FROM (
+    SELECT shop_id, count(*) AS payments, count(DISTINCT CAST(time_stamp AS DATE)) AS active_days
+    FROM user_pay WHERE shop_id IS NOT NULL GROUP BY shop_id) st
+  JOIN shop_info s ON st.shop_id = s.shop_id WHERE st.active_days > 0
+  ORDER BY CAST(round(CAST(CAST((CAST(s.per_pay AS BIGINT) * st.payments) / st.active_days AS VARCHAR)
+                     AS DECIMAL(38, 20)), 2) AS DOUBLE) DESC NULLS LAST, st.shop_id LIMIT 3"""
+
+VIEW_INDEX_FOR_TOP_SHOPS_SQL = f"""
+WITH d AS (
+  SELECT shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS views FROM user_view
+  WHERE CAST(time_stamp AS DATE) BETWEEN DATE '2016-10-01' AND DATE '2016-10-31'
+    AND shop_id IN ({_TOP_DAILY_TURNOVER_IDS})
+  GROUP BY 1, 2),
+b AS (SELECT shop_id, views AS base FROM d WHERE day = DATE '2016-10-01')
+SELECT d.shop_id, d.day, d.views, (d.views / b.base) * 100.0 AS view_index FROM d JOIN b ON d.shop_id = b.shop_id
+"""
+
+COHORT_RETENTION_SQL = """
+WITH v AS (
+  SELECT DISTINCT shop_id, user_id, CAST(time_stamp AS DATE) AS day FROM user_view
+  WHERE user_id IS NOT NULL AND shop_id IS NOT NULL
+    AND CAST(time_stamp AS DATE) BETWEEN DATE '2016-10-01' AND DATE '2016-10-31'),
+c AS (SELECT shop_id, user_id FROM v WHERE day = DATE '2016-10-01'),
+sz AS (SELECT shop_id, count(*) AS cohort_size FROM c GROUP BY shop_id),
+days AS (SELECT CAST(unnest(generate_series(DATE '2016-10-01', DATE '2016-10-31', INTERVAL 1 DAY)) AS DATE) AS day),
+act AS (SELECT v.shop_id, v.day, count(*) AS active FROM v JOIN c ON v.shop_id = c.shop_id AND v.user_id = c.user_id
+        GROUP BY 1, 2)
+SELECT sz.shop_id, days.day, CAST(sz.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(act.active, 0) AS BIGINT) AS active, coalesce(act.active, 0) / sz.cohort_size AS retention
+FROM sz CROSS JOIN days LEFT JOIN act ON act.shop_id = sz.shop_id AND act.day = days.day
+"""

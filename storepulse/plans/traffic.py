@@ -125,3 +125,53 @@ def view_to_pay_conversion(views: DataFrame, pay: DataFrame, shops: DataFrame) -
                        .withColumn("payments_per_view", F.col("payments") / F.col("views"))
                        .withColumn("viewer_conversion",
                                    F.try_divide(F.col("buyers"), F.col("viewers"))))
+
+
+# Reference SQL (DuckDB) for the functions above.
+_KNOWN_VIEWS = "(SELECT * FROM user_view WHERE shop_id IN (SELECT shop_id FROM shop_info))"
+
+CALENDAR_VIEWS_SQL = f"""
+WITH v AS (SELECT shop_id, time_stamp AS t FROM {_KNOWN_VIEWS}),
+l AS (
+  SELECT 'month' AS grain, shop_id, concat_ws('-', year(t), month(t)) AS period FROM v
+  UNION ALL SELECT 'week', shop_id, concat_ws('-', year(t), weekofyear(t)) FROM v
+  UNION ALL SELECT 'day', shop_id, concat_ws('-', month(t), day(t)) FROM v)
+SELECT grain, shop_id, period, CAST(count(*) AS BIGINT) AS views FROM l GROUP BY grain, shop_id, period
+"""
+
+VIEWS_BY_PERIOD_START_SQL = f"""
+WITH v AS (SELECT shop_id, CAST(time_stamp AS DATE) AS d FROM {_KNOWN_VIEWS} WHERE time_stamp IS NOT NULL),
+l AS (
+  SELECT 'month' AS grain, shop_id, CAST(date_trunc('month', d) AS DATE) AS period_start FROM v
+  UNION ALL SELECT 'week', shop_id, CAST(date_trunc('week', d) AS DATE) FROM v
+  UNION ALL SELECT 'day', shop_id, d FROM v)
+SELECT grain, shop_id, period_start, CAST(count(*) AS BIGINT) AS views FROM l GROUP BY ALL
+"""
+
+MOST_VIEWED_SHOPS_SQL = f"""
+SELECT shop_id, CAST(count(*) AS BIGINT) AS views FROM {_KNOWN_VIEWS}
+GROUP BY shop_id ORDER BY views DESC, shop_id LIMIT 50
+"""
+
+MOST_VIEWED_PROFILE_SQL = """
+SELECT a.shop_id, CAST(a.payments AS BIGINT) AS payments, CAST(a.payers AS BIGINT) AS payers,
+       s.cate_3_name AS category, s.city_name, s.per_pay, s.score,
+       (CAST(s.per_pay AS BIGINT) * a.payments) / NULLIF(a.payers, 0) AS spend_per_payer
+FROM (SELECT shop_id, count(*) AS payments, count(DISTINCT user_id) AS payers FROM user_pay GROUP BY shop_id) a
+JOIN shop_info s ON a.shop_id = s.shop_id
+WHERE a.shop_id IN (SELECT shop_id FROM (""" + MOST_VIEWED_SHOPS_SQL + """))
+"""
+
+VIEW_TO_PAY_CONVERSION_SQL = f"""
+WITH v AS (SELECT shop_id, count(*) AS views, count(DISTINCT user_id) AS viewers
+           FROM {_KNOWN_VIEWS} GROUP BY shop_id),
+p AS (SELECT shop_id, count(*) AS payments FROM user_pay GROUP BY shop_id),
+b AS (SELECT shop_id, count(*) AS buyers FROM (
+        SELECT DISTINCT shop_id, user_id FROM user_view WHERE user_id IS NOT NULL
+        INTERSECT SELECT DISTINCT shop_id, user_id FROM user_pay WHERE user_id IS NOT NULL) GROUP BY shop_id)
+SELECT v.shop_id, CAST(v.views AS BIGINT) AS views, CAST(v.viewers AS BIGINT) AS viewers,
+       CAST(coalesce(p.payments, 0) AS BIGINT) AS payments, CAST(coalesce(b.buyers, 0) AS BIGINT) AS buyers,
+       coalesce(p.payments, 0) / v.views AS payments_per_view,
+       coalesce(b.buyers, 0) / NULLIF(v.viewers, 0) AS viewer_conversion
+FROM v LEFT JOIN p ON v.shop_id = p.shop_id LEFT JOIN b ON v.shop_id = b.shop_id
+"""

@@ -58,3 +58,43 @@ def city_daily_active_users(pay: DataFrame, views: DataFrame, shops: DataFrame)
                     .agg(F.sum("paid").cast("long").alias("payers"),
                          F.sum("viewed").cast("long").alias("viewers"),
                          F.count(F.lit(1)).alias("active_users")))
+
+
+# Reference SQL (DuckDB) for the functions above.
+USER_PAYMENT_PROFILE_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS payments, CAST(count(DISTINCT shop_id) AS BIGINT) AS shops,
+       CAST(count(DISTINCT CAST(time_stamp AS DATE)) AS BIGINT) AS active_days,
+       min(time_stamp) AS first_paid_at, max(time_stamp) AS last_paid_at
+FROM user_pay WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+USER_FAVORITE_SHOP_SQL = """
+WITH c AS (SELECT user_id, shop_id, CAST(count(*) AS BIGINT) AS n FROM user_pay
+           WHERE user_id IS NOT NULL AND shop_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, shop_id) AS rk,
+             sum(n) OVER (PARTITION BY user_id) AS total FROM c)
+SELECT user_id, shop_id AS favorite_shop, n AS favorite_payments, n / total AS share FROM r WHERE rk = 1
+"""
+
+TOP_USERS_BY_PAYMENTS_SQL = """
+WITH c AS (SELECT user_id, CAST(count(*) AS BIGINT) AS payments FROM user_pay WHERE user_id IS NOT NULL
+           GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY payments DESC, user_id) AS INTEGER) AS rank, user_id, payments
+FROM c ORDER BY payments DESC, user_id LIMIT 100
+"""
+
+CITY_DAILY_ACTIVE_USERS_SQL = """
+WITH e AS (
+  SELECT s.city_code, CAST(p.time_stamp AS DATE) AS day, p.user_id, 1 AS paid, 0 AS viewed
+  FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id
+  WHERE p.user_id IS NOT NULL AND p.time_stamp IS NOT NULL AND s.city_code IS NOT NULL
+  UNION ALL
+  SELECT s.city_code, CAST(v.time_stamp AS DATE), v.user_id, 0, 1
+  FROM user_view v JOIN shop_info s ON v.shop_id = s.shop_id
+  WHERE v.user_id IS NOT NULL AND v.time_stamp IS NOT NULL AND s.city_code IS NOT NULL)
+SELECT CAST(city_code AS INTEGER) AS city_code, day,
+       CAST(count(DISTINCT user_id) FILTER (WHERE paid = 1) AS BIGINT) AS payers,
+       CAST(count(DISTINCT user_id) FILTER (WHERE viewed = 1) AS BIGINT) AS viewers,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM e GROUP BY 1, 2
+"""
