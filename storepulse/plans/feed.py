@@ -53,3 +53,104 @@ def late_arrival_report(feed: DataFrame) -> DataFrame:
                        F.count(F.when(F.col("delay") > 86400 * second, 1)).alias("late_1d"),
                        F.count(F.when(F.col("delay") < 0, 1)).alias("early"),
                        (F.max("delay") / second).cast("long").alias("max_delay_seconds")))
+
+
+# Reference SQL (DuckDB) for the feed: the same rules written with string
+# functions.  Copies of a message are identical rows, so DISTINCT keeps one.
+PARSED_FEED_SQL = """
+WITH m AS (SELECT DISTINCT topic, slot, seq, arrived_at, value FROM log_lines),
+f AS (SELECT *, string_split(value, ',') AS parts FROM m),
+t AS (SELECT *, len(parts) AS nf,
+             regexp_replace(parts[1], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS u,
+             regexp_replace(parts[2], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS s,
+             regexp_replace(parts[3], '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS ts FROM f),
+c AS (SELECT *,
+             CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS user_id,
+             CASE WHEN regexp_full_match(s, '[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS shop_id,
+             CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN CAST(try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS time_stamp FROM t),
+parsed AS (
+  SELECT topic, slot, seq, arrived_at, value, user_id, shop_id, time_stamp,
+         CASE WHEN value IS NULL THEN 'null' WHEN nf <> 3 THEN 'fields'
+              WHEN u <> '' AND user_id IS NULL THEN 'user' WHEN shop_id IS NULL THEN 'shop'
+              WHEN time_stamp IS NULL THEN 'time' END AS reason
+  FROM c)
+"""
+
+INGEST_LOG_LINES_SQL = PARSED_FEED_SQL + """
+SELECT topic, slot, seq, user_id, shop_id, time_stamp, arrived_at FROM parsed WHERE reason IS NULL
+"""
+
+QUARANTINE_LOG_LINES_SQL = PARSED_FEED_SQL + """
+SELECT topic, slot, seq, arrived_at, value, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+_VALID = PARSED_FEED_SQL + ", valid AS (SELECT * FROM parsed WHERE reason IS NULL)"
+
+LATE_ARRIVAL_REPORT_SQL = _VALID + """,
+d AS (SELECT *, epoch_us(arrived_at) - epoch_us(time_stamp) AS delay FROM valid)
+SELECT topic, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE delay > 3600000000) AS BIGINT) AS late_1h,
+       CAST(count(*) FILTER (WHERE delay > 86400000000) AS BIGINT) AS late_1d,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS early,
+       CAST(trunc(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1, 2
+"""
+
+STREAM_DAILY_SHOP_COUNTS_SQL = _VALID + """
+SELECT topic, shop_id, CAST(time_stamp AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE arrived_at < CAST(CAST(time_stamp AS DATE) + 1 AS TIMESTAMP) + INTERVAL 24 HOUR)
+            AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE arrived_at >= CAST(CAST(time_stamp AS DATE) + 1 AS TIMESTAMP) + INTERVAL 24 HOUR)
+            AS BIGINT) AS dropped
+FROM valid WHERE shop_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_HOURLY_VIEWS_SQL = _VALID + """
+SELECT shop_id, date_trunc('hour', time_stamp) AS window_start, CAST(count(*) AS BIGINT) AS views
+FROM valid WHERE topic = 'user_view' AND shop_id IS NOT NULL
+  AND arrived_at < date_trunc('hour', time_stamp) + INTERVAL 2 HOUR
+GROUP BY 1, 2
+"""
+
+STREAM_SLIDING_VIEW_COUNTS_SQL = _VALID + """,
+w AS (SELECT shop_id, arrived_at,
+             time_bucket(INTERVAL 15 MINUTE, time_stamp) - INTERVAL 15 MINUTE * k AS window_start
+      FROM valid, (SELECT unnest([0, 1, 2, 3]) AS k)
+      WHERE topic = 'user_view' AND shop_id IS NOT NULL)
+SELECT shop_id, CAST(window_start AS TIMESTAMP) AS window_start, CAST(count(*) AS BIGINT) AS views
+FROM w WHERE arrived_at < window_start + INTERVAL 60 MINUTE + INTERVAL 2 HOUR GROUP BY 1, 2
+"""
+
+STREAM_RUNNING_TURNOVER_SQL = _VALID + """
+SELECT v.shop_id, CAST(count(*) AS BIGINT) AS payments, CAST(s.per_pay AS BIGINT) * count(*) AS turnover
+FROM valid v JOIN shop_info s ON v.shop_id = s.shop_id WHERE v.topic = 'user_pay'
+GROUP BY v.shop_id, s.per_pay
+"""
+
+STREAM_FEED_PROGRESS_SQL = """
+SELECT topic, slot, CAST(count(DISTINCT seq) AS BIGINT) AS messages,
+       CAST(count(*) - count(DISTINCT seq) AS BIGINT) AS redeliveries,
+       min(seq) AS min_seq, max(seq) AS max_seq,
+       CAST(max(seq) - min(seq) + 1 - count(DISTINCT seq) AS BIGINT) AS missing,
+       max(arrived_at) AS last_arrival
+FROM log_lines GROUP BY topic, slot
+"""
+
+DAILY_ROLLUP_MERGE_SQL = _VALID + """
+SELECT topic, shop_id, CAST(time_stamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, max(arrived_at) AS last_arrival
+FROM valid WHERE shop_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_VIEW_SESSIONS_SQL = _VALID + """,
+vv AS (SELECT user_id, shop_id, time_stamp FROM valid WHERE topic = 'user_view' AND user_id IS NOT NULL),
+flagged AS (SELECT *, CASE WHEN lag(time_stamp) OVER w IS NULL
+                       OR time_stamp - lag(time_stamp) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM vv WINDOW w AS (PARTITION BY user_id ORDER BY time_stamp)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY time_stamp, new DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM flagged)
+SELECT user_id, min(time_stamp) AS session_start, max(time_stamp) AS session_end,
+       CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT shop_id) AS BIGINT) AS shops
+FROM numbered GROUP BY user_id, sid
+"""

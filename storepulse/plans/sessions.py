@@ -42,3 +42,35 @@ def view_pay_attribution(pay: DataFrame, views: DataFrame, window_minutes: int =
                   .agg(F.sum("pay_rows").cast("long").alias("payments"),
                        F.sum(F.when(hit, F.col("pay_rows")).otherwise(0)).cast("long").alias("attributed"))
                   .withColumn("share", F.col("attributed") / F.col("payments")))
+
+
+# Reference SQL (DuckDB) for the functions above.
+USER_VIEW_SESSIONS_SQL = """
+WITH v AS (SELECT user_id, shop_id, time_stamp FROM user_view WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(time_stamp) OVER w IS NULL
+                       OR time_stamp - lag(time_stamp) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY time_stamp)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY time_stamp, new DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT user_id, min(time_stamp) AS session_start, max(time_stamp) AS session_end,
+       CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT shop_id) AS BIGINT) AS shops
+FROM s GROUP BY user_id, sid
+"""
+
+LAST_VIEW_BEFORE_PAYMENT_SQL = """
+WITH p AS (SELECT user_id, shop_id, time_stamp AS paid_at, CAST(count(*) AS BIGINT) AS pay_rows FROM user_pay
+           WHERE user_id IS NOT NULL AND shop_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY 1, 2, 3),
+v AS (SELECT DISTINCT user_id, shop_id, time_stamp FROM user_view
+      WHERE user_id IS NOT NULL AND shop_id IS NOT NULL AND time_stamp IS NOT NULL)
+SELECT p.user_id, p.shop_id, p.paid_at, p.pay_rows, v.time_stamp AS last_view_at,
+       CAST(trunc((epoch_us(p.paid_at) - epoch_us(v.time_stamp)) / 1000000) AS BIGINT) AS gap_seconds
+FROM p ASOF LEFT JOIN v ON p.user_id = v.user_id AND p.shop_id = v.shop_id AND p.paid_at >= v.time_stamp
+"""
+
+VIEW_PAY_ATTRIBUTION_SQL = """
+WITH l AS (""" + LAST_VIEW_BEFORE_PAYMENT_SQL + """)
+SELECT shop_id, CAST(sum(pay_rows) AS BIGINT) AS payments,
+       CAST(coalesce(sum(pay_rows) FILTER (WHERE gap_seconds <= 7200), 0) AS BIGINT) AS attributed,
+       coalesce(sum(pay_rows) FILTER (WHERE gap_seconds <= 7200), 0) / sum(pay_rows) AS share
+FROM l GROUP BY shop_id
+"""
