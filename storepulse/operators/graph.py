@@ -60,22 +60,25 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                      max_iterations: int = 200) -> DataFrame:
+                      max_iterations: int = 500) -> DataFrame:
     """(node, rank) for an undirected weighted graph with edges (src, dst, weight).
 
-    ``r(v) = (1 - d) / n + d * sum_u r(u) * w(u, v) / W(u)`` iterated until
-    the L1 change falls below ``tolerance``.  Every node has an edge, so no
-    rank mass leaks and the ranks sum to 1.
+    ``r(v) = (1 - d) / n + d * sum_u r(u) * w(u, v) / W(u)`` is iterated from
+    the weighted-degree distribution ``W(v) / sum W`` (the fixed point of
+    the walk without teleports, so few iterations remain) until the L1
+    change of one step falls below ``tolerance``.  The change is measured at
+    every checkpoint, so only one job runs per ``CHECKPOINT_EVERY`` steps.
+    Every node has an edge, so no rank mass leaks and the ranks sum to 1.
     """
     both = undirected(edges.select("src", "dst", "weight"))
-    out_weight = both.groupBy("src").agg(F.sum("weight").alias("w_out"))
+    out_weight = both.groupBy("src").agg(F.sum("weight").alias("w_out")).persist()
     transitions = (both.join(out_weight, "src")
                        .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
                        .persist())
-    nodes = out_weight.select(F.col("src").alias("node"))
-    n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = None
+    totals = out_weight.agg(F.count(F.lit(1)), F.sum("w_out")).first()
+    n, total_weight = totals[0], float(totals[1])
+    ranks = out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_weight)).alias("rank"))
+    block = []
     for i in range(1, max_iterations + 1):
         flow = (transitions.join(ranks, transitions.src == ranks.node)
                            .groupBy(transitions.dst.alias("node"))
@@ -83,13 +86,19 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         updated = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
         new = (ranks.join(flow, "node", "left")
                     .select("node", updated.alias("rank"), F.abs(F.col("rank") - updated).alias("delta")))
-        new = _materialize(new, i)
-        delta = new.agg(F.sum("delta")).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        ranks = new.select("node", "rank")
-        if delta is not None and delta < tolerance:
-            break
+        if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
+            new = _materialize(new, CHECKPOINT_EVERY)
+            delta = new.agg(F.sum("delta")).first()[0]
+            for cached in block:
+                cached.unpersist()
+            block = []
+            ranks = new.select("node", "rank")
+            if delta is not None and delta < tolerance:
+                break
+        else:
+            new = new.persist()
+            block.append(new)
+            ranks = new.select("node", "rank")
     transitions.unpersist()
+    out_weight.unpersist()
     return ranks

@@ -14,12 +14,18 @@ the errors add up to at most N/(k+1) for N rows in total.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The task-side functions below travel with the tasks (pickled by value), so
+# executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative
 # standard error while a sketch stays a few kilobytes.
 HLL_LG_K = 14
