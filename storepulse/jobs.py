@@ -71,6 +71,11 @@ def spend_per_payer(spark, lake_dir):
     return customers.spend_per_payer(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
 
 
+def shop_segment(spark, lake_dir):
+    """The ranked segment: tea-drink shops of the four first-tier cities."""
+    return customers.shop_segment(_t(spark, lake_dir, "shop_info"))
+
+
 def customer_spend(spark, lake_dir):
     return customers.customer_spend(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
 

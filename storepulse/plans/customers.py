@@ -255,3 +255,7 @@ FROM (SELECT shop_id, user_id, CAST(count(*) AS BIGINT) AS n FROM user_pay
       WHERE user_id IS NOT NULL AND shop_id IS NOT NULL GROUP BY shop_id, user_id)
 GROUP BY shop_id, n
 """
+
+SHOP_SEGMENT_SQL = """
+SELECT * FROM shop_info WHERE city_code IN (10, 20, 21, 755) AND cate_3_code = 1
+"""
