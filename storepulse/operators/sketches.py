@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The task-side functions below travel with the tasks (pickled by value), so
@@ -69,8 +69,10 @@ def heavy_hitters(df: DataFrame, key: str, threshold: float, error: float) -> Da
     k = math.ceil(1.0 / error)
     summaries = df.select(F.col(key).cast("long").alias("key")).mapInPandas(
         lambda it: _misra_gries(it, k), "key long, count long, total long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("estimate"), F.sum("total").alias("total"))
-    n = F.sum("total").over(Window.partitionBy())
-    return (merged.withColumn("n", n).where(F.col("key").isNotNull())
-                  .where(F.col("estimate") >= F.lit(threshold - error) * F.col("n"))
-                  .select(F.col("key").alias(key), F.col("estimate").cast("long").alias("estimate")))
+    merged = (summaries.groupBy("key").agg(F.sum("count").alias("estimate"), F.sum("total").alias("total"))
+                       .persist())
+    n = merged.where(F.col("key").isNull()).agg(F.sum("total")).first()[0] or 0
+    result = (merged.where(F.col("key").isNotNull())
+                    .where(F.col("estimate") >= F.lit(threshold - error) * F.lit(n))
+                    .select(F.col("key").alias(key), F.col("estimate").cast("long").alias("estimate")))
+    return result
