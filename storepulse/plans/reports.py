@@ -27,10 +27,15 @@ REPORT_TABLES = ("top10avgpay", "topPopFood", "retentionRate", "month_view", "we
                  "top50views")
 
 
-def build_reports(inputs: Inputs) -> dict[str, DataFrame]:
-    """The seven report DataFrames (lazy), keyed by table name."""
+def build_reports(inputs: Inputs, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven report DataFrames (lazy), keyed by table name.
+
+    The three calendar tables are grains of one view calendar; pass a cached
+    ``calendar`` to compute it once for all three.
+    """
     pay, views, shops = inputs.user_pay, inputs.user_view, inputs.shop_info
-    calendar = traffic.calendar_views(views, shops)
+    if calendar is None:
+        calendar = traffic.calendar_views(views, shops)
     return {
         "top10avgpay": turnover.top_daily_turnover(pay, shops),
         "topPopFood": customers.popularity_ranking(pay, shops),
@@ -56,11 +61,15 @@ def publish_reports(spark: SparkSession, inputs: Inputs, sink, tables=REPORT_TAB
 
     ``rows_written`` is counted from the published table after the write.
     """
-    reports = build_reports(inputs)
+    calendar = traffic.calendar_views(inputs.user_view, inputs.shop_info).persist()
+    reports = build_reports(inputs, calendar)
     written = []
-    for name in tables:
-        sink.replace(name, reports[name])
-        written.append((name, sink.read(spark, name).count()))
+    try:
+        for name in tables:
+            sink.replace(name, reports[name])
+            written.append((name, sink.read(spark, name).count()))
+    finally:
+        calendar.unpersist()
     schema = T.StructType([T.StructField("report", T.StringType(), False),
                            T.StructField("rows_written", T.LongType(), False)])
     return spark.createDataFrame(written, schema)

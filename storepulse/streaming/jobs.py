@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.feed import MESSAGE_KEY, parse_messages
 from storepulse.plans.feed import EVENT_COLUMNS, QUARANTINE_COLUMNS
-from storepulse.streaming.sinks import partition_writer, write_batch_partition
+from storepulse.streaming.sinks import committed_batches, partition_writer, write_batch_partition
+from storepulse.streaming.source import is_directory
 
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
@@ -264,8 +265,7 @@ def start_daily_rollup(feed: DataFrame, out_dir: str, checkpoint: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from storepulse.streaming.source import is_directory
-        if is_directory(spark, f"{rollup_path}/batch_id={batch_id}"):
+        if batch_id in committed_batches(spark, rollup_path):
             return
         events = (batch.where(F.col("shop_id").isNotNull())
                        .withColumn("day", F.to_date("time_stamp")))
@@ -280,11 +280,8 @@ def start_daily_rollup(feed: DataFrame, out_dir: str, checkpoint: str,
         delta = (events.groupBy(*key).agg(F.count(F.lit(1)).alias("d_events"),
                                           F.max("arrived_at").alias("d_last"))
                        .join(new_pairs, key, "left"))
-        if is_directory(spark, rollup_path):
-            prev_id = (spark.read.parquet(rollup_path).where(F.col("batch_id") < batch_id)
-                            .agg(F.max("batch_id")).first()[0])
-        else:
-            prev_id = None
+        earlier = [b for b in committed_batches(spark, rollup_path) if b < batch_id]
+        prev_id = max(earlier) if earlier else None
         if prev_id is None:
             merged = delta.select(*key, F.col("d_events").alias("events"),
                                   F.coalesce("new_users", F.lit(0)).cast("long").alias("users"),

@@ -34,3 +34,24 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to consume everything and stop."""
     query.awaitTermination()
     return query
+
+
+def committed_batches(spark, path: str) -> list[int]:
+    """Batch ids with a partition under ``path``.
+
+    With dynamic partition overwrite Spark writes a batch into a staging
+    folder and moves the ``batch_id=<n>`` folder into place when the job
+    commits, so a listed folder is a committed batch.  Only file-system
+    metadata is read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)

@@ -92,3 +92,23 @@ def test_graph_rank_on_real_graph_sums_to_one(spark, sf001):
     shops = read_parquet_table(spark, sf001, "shop_info")
     ranks = [r["rank"] for r in network.shop_graph_rank(pay, shops).collect()]
     assert ranks and all(x > 0 for x in ranks) and abs(sum(ranks) - 1) < 1e-9
+
+
+def test_pair_counts_when_baskets_span_arrow_batches(spark):
+    # Made-up baskets, counted with tiny Arrow batches so baskets are split.
+    rows = [(u, (u * 3 + j) % 25) for u in range(30) for j in range(u % 9)]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.item_a, r.item_b): r.common
+               for r in pair_counts(spark.createDataFrame(rows, "u long, i long"), "u", "i").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    baskets = defaultdict(set)
+    for u, i in rows:
+        baskets[u].add(i)
+    expected = Counter()
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            expected[(a, b)] += 1
+    assert got == dict(expected)
