@@ -73,3 +73,11 @@ def test_heavy_hitters_with_one_dominant_key_across_partitions(spark):
     assert 7 in got and abs(got[7] - 10000) <= 0.002 * 30000
     exact = {k: keys.count(k) for k in set(keys)}
     assert all(exact[k] >= 0.008 * 30000 for k in got)
+
+
+def test_shop_with_only_anonymous_payers_has_zero_estimate(spark):
+    # Made-up rows: shop 1 has only NULL users.
+    df = spark.createDataFrame([(None, 1, None), (None, 1, None), (5, 2, None)],
+                               "user_id long, shop_id long, time_stamp timestamp_ntz")
+    got = {r.shop_id: r.payers_estimate for r in approx.approx_distinct_payers(df).collect()}
+    assert got == {1: 0.0, 2: 1.0}
