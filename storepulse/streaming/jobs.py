@@ -13,8 +13,6 @@ partition, so nothing is counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,7 +82,8 @@ def daily_counts_partial(events: DataFrame, lateness_hours: int = 24) -> DataFra
     """Counted and too-late messages per (topic, shop_id, day) of one batch.
 
     A message of event date d counts only if it arrived before the day's end
-    plus ``lateness_hours``.
+    plus ``lateness_hours``.  ``last_arrival`` records how far the feed had
+    got, which decides later which days are closed.
     """
     day = F.to_date("time_stamp")
     closes = F.to_timestamp_ntz(F.date_add(day, 1)) + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
@@ -92,7 +91,8 @@ def daily_counts_partial(events: DataFrame, lateness_hours: int = 24) -> DataFra
     return (events.where(F.col("shop_id").isNotNull())
                   .groupBy("topic", "shop_id", day.alias("day"))
                   .agg(F.count(F.when(counted, 1)).alias("events"),
-                       F.count(F.when(~counted, 1)).alias("dropped")))
+                       F.count(F.when(~counted, 1)).alias("dropped"),
+                       F.max("arrived_at").alias("last_arrival")))
 
 
 def start_daily_shop_counts(feed: DataFrame, out_dir: str, checkpoint: str, lateness_hours: int = 24,
@@ -107,12 +107,21 @@ def read_daily_shop_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                       F.sum("dropped").cast("long").alias("dropped")))
 
 
-def closed_days(counts: DataFrame, as_of: dt.datetime, lateness_hours: int = 24) -> DataFrame:
-    """The rows of days whose lateness limit has passed at ``as_of`` (final counts)."""
+def closed_days(counts: DataFrame, as_of, lateness_hours: int = 24) -> DataFrame:
+    """The rows of days whose lateness limit has passed at ``as_of``: their events are final."""
     limit = F.lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
     return counts.where(F.to_timestamp_ntz(F.date_add("day", 1)) <= limit)
 
 
+def write_closed_days(spark: SparkSession, out_dir: str, table_path: str, lateness_hours: int = 24) -> DataFrame:
+    """Publish the days closed by the feed's progress so far as a Parquet table (replaced whole)."""
+    progress = spark.read.parquet(out_dir).agg(F.max("last_arrival")).first()[0]
+    closed = closed_days(read_daily_shop_counts(spark, out_dir), progress, lateness_hours) if progress \
+        else read_daily_shop_counts(spark, out_dir).limit(0)
+    closed.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 # --- hourly and sliding window view counts ----------------------------------------
 
 def hourly_views_partial(events: DataFrame, lateness_hours: int = 1) -> DataFrame:

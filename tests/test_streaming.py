@@ -60,7 +60,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, feed_parts, sf001):
 def test_daily_counts_do_not_depend_on_batches(spark, feed_parts, sf001):
     result, _ = _run_in_two_halves(spark, feed_parts, streams.start_daily_shop_counts,
                                    lambda out: streams.read_daily_shop_counts(spark, out))
-    whole = streams.daily_counts_partial(feed.valid_events(read_parquet_table(spark, sf001, "log_lines")))
+    whole = streams.daily_counts_partial(feed.valid_events(read_parquet_table(spark, sf001, "log_lines"))) \
+        .drop("last_arrival")
     assert multiset(result.collect()) == multiset(whole.collect())
 
 
@@ -99,3 +100,13 @@ def test_replayed_batch_is_not_counted_twice(spark):
     write_batch_partition(df, path, 1)
     write_batch_partition(df, path, 1)
     assert spark.read.parquet(path).groupBy().sum("payments").first()[0] == 10
+
+
+def test_closed_days_have_final_counts(spark, feed_parts, sf001):
+    result, lake = _run_in_two_halves(spark, feed_parts, streams.start_daily_shop_counts,
+                                      lambda out: streams.read_daily_shop_counts(spark, out))
+    closed = streams.write_closed_days(spark, f"{lake}/out", f"{lake}/closed_days")
+    last = read_parquet_table(spark, sf001, "log_lines").agg({"arrived_at": "max"}).first()[0]
+    assert closed.count() > 0
+    assert closed.where(closed.day >= (last.date())).count() == 0
+    assert multiset(closed.collect()) <= multiset(result.collect())
