@@ -39,6 +39,7 @@ def main(argv=None) -> int:
     rep.add_argument("--user")
     rep.add_argument("--password")
     rep.add_argument("--shops-from-jdbc", action="store_true", help="read shop_info from the JDBC database")
+    rep.add_argument("--only", nargs="+", help="publish only these report tables")
     st = sub.add_parser("stream", help="run a feed stream until it has consumed what is there")
     st.add_argument("name", choices=STREAMS)
     st.add_argument("--lake", required=True)
@@ -66,7 +67,7 @@ def main(argv=None) -> int:
         return 0
 
     if args.command == "reports":
-        from storepulse.plans.reports import run_report_suite
+        from storepulse.plans.reports import publish_report, run_report_suite
         from storepulse.sources.lake import Lake, ShopDatabase
         from storepulse.sources.sinks import JdbcSink, ParquetSink
         props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
@@ -77,7 +78,10 @@ def main(argv=None) -> int:
         else:
             parser.error("give --jdbc-url or --parquet-out")
         shops = ShopDatabase(args.jdbc_url, properties=props) if args.shops_from_jdbc and args.jdbc_url else None
-        run_report_suite(spark, Lake(location=args.lake), sink, shops).show(truncate=False)
+        lake = Lake(location=args.lake)
+        summary = (publish_report(spark, args.only, lake, sink, shops) if args.only
+                   else run_report_suite(spark, lake, sink, shops))
+        summary.show(truncate=False)
         return 0
 
     from storepulse.sources.lake import read_parquet_table

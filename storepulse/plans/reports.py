@@ -61,7 +61,9 @@ def publish_reports(spark: SparkSession, inputs: Inputs, sink, tables=REPORT_TAB
 
     ``rows_written`` is counted from the published table after the write.
     """
-    calendar = traffic.calendar_views(inputs.user_view, inputs.shop_info).persist()
+    calendar = traffic.calendar_views(inputs.user_view, inputs.shop_info)
+    if {"month_view", "week_view", "day_view"} & set(tables):
+        calendar = calendar.persist()
     reports = build_reports(inputs, calendar)
     written = []
     try:
@@ -82,3 +84,12 @@ def run_report_suite(spark: SparkSession, lake: Lake, sink, shops_db: ShopDataba
     leaves each one holding exactly its complete result.
     """
     return publish_reports(spark, snapshot_inputs(spark, lake, shops_db), sink)
+
+
+def publish_report(spark: SparkSession, tables, lake: Lake, sink, shops_db: ShopDatabase | None = None) -> DataFrame:
+    """Publish some of the report tables (e.g. ``("top10avgpay",)``) from one input snapshot."""
+    names = (tables,) if isinstance(tables, str) else tuple(tables)
+    unknown = set(names) - set(REPORT_TABLES)
+    if unknown:
+        raise ValueError(f"unknown report tables: {sorted(unknown)}")
+    return publish_reports(spark, snapshot_inputs(spark, lake, shops_db), sink, names)

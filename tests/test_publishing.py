@@ -63,3 +63,10 @@ def test_load_shop_dimension_rejects_bad_keys(spark):
         load_shop_dimension(spark.createDataFrame(SHOPS + [SHOPS[0]], loose)).count()
     with pytest.raises(DimensionKeyError):
         load_shop_dimension(spark.createDataFrame(SHOPS + [(None,) + SHOPS[0][1:]], loose)).count()
+
+
+def test_publish_one_report(spark, sf001, derby_url):
+    summary = reports.publish_report(spark, "top10avgpay", Lake(location=sf001), JdbcSink(derby_url))
+    assert [tuple(r) for r in summary.collect()] == [("top10avgpay", 10)]
+    with pytest.raises(ValueError):
+        reports.publish_report(spark, "nope", Lake(location=sf001), JdbcSink(derby_url))
