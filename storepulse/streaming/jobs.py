@@ -259,59 +259,82 @@ def read_view_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- daily rollup merge --------------------------------------------------------------
 
+def _write_day_partitions(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as partitions (day, batch_id); a replay replaces only its own partitions."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("day", "batch_id").parquet(path))
+
+
+def _latest_per_day(rows: DataFrame) -> DataFrame:
+    latest = F.max("batch_id").over(Window.partitionBy("day"))
+    return rows.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+
+
 def start_daily_rollup(feed: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Merge each batch of new messages into the (topic, shop_id, day) rollup.
 
-    The rollup after batch n is stored as partition n: the rollup after the
-    previous batch merged (by key) with this batch's counts.  Distinct users
-    are kept exactly with a table of (key, user) pairs, of which each batch
-    adds only the pairs not seen before.  A batch whose partition already
-    exists is skipped, so rerunning a batch leaves the table unchanged.
+    The rollup is stored by event day: partition (day, batch_id=n) holds the
+    complete rows of that day after batch n.  A batch reads only the days it
+    touches (partition pruning), merges its counts into their latest rows by
+    key, and writes new partitions for those days; untouched days are not
+    rewritten.  Distinct users stay exact with a table of (key, user) pairs,
+    also by day, of which each batch adds only unseen pairs.  A batch ends by
+    writing its commit marker; a batch with a marker is skipped, and a batch
+    interrupted before its marker is redone over its own partitions.
     """
-    rollup_path, pairs_path = f"{out_dir}/rollup", f"{out_dir}/pairs"
-    key = ["topic", "shop_id", "day"]
+    return _start(valid_stream(feed), lambda batch, batch_id: merge_into_rollup(batch, batch_id, out_dir),
+                  checkpoint, trigger)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in committed_batches(spark, rollup_path):
-            return
-        events = (batch.where(F.col("shop_id").isNotNull())
-                       .withColumn("day", F.to_date("time_stamp")))
+
+def merge_into_rollup(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Merge one batch of valid messages into the rollup under ``out_dir`` (idempotent per batch id)."""
+    rollup_path, pairs_path, commits_path = f"{out_dir}/rollup", f"{out_dir}/pairs", f"{out_dir}/commits"
+    key = ["topic", "shop_id", "day"]
+    spark = batch.sparkSession
+    if batch_id in committed_batches(spark, commits_path):
+        return
+    done = committed_batches(spark, commits_path)
+    events = (batch.where(F.col("shop_id").isNotNull())
+                   .withColumn("day", F.to_date("time_stamp")).persist())
+    days = [r.day for r in events.select("day").distinct().collect()]
+    if days:
         pairs = events.where(F.col("user_id").isNotNull()).select(*key, "user_id").distinct()
-        have_pairs = is_directory(spark, pairs_path)
-        if have_pairs:
-            seen = spark.read.parquet(pairs_path).where(F.col("batch_id") < batch_id).drop("batch_id")
+        if is_directory(spark, pairs_path):
+            seen = (spark.read.parquet(pairs_path)
+                         .where(F.col("day").isin(days) & F.col("batch_id").isin(done or [-1]))
+                         .select(*key, "user_id"))
             pairs = pairs.join(seen, [*key, "user_id"], "left_anti")
-        write_batch_partition(pairs, pairs_path, batch_id)
-        new_pairs = (spark.read.parquet(pairs_path).where(F.col("batch_id") == batch_id)
-                          .groupBy(*key).agg(F.count(F.lit(1)).alias("new_users")))
+        new_users = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("new_users"))
         delta = (events.groupBy(*key).agg(F.count(F.lit(1)).alias("d_events"),
                                           F.max("arrived_at").alias("d_last"))
-                       .join(new_pairs, key, "left"))
-        earlier = [b for b in committed_batches(spark, rollup_path) if b < batch_id]
-        prev_id = max(earlier) if earlier else None
-        if prev_id is None:
-            merged = delta.select(*key, F.col("d_events").alias("events"),
-                                  F.coalesce("new_users", F.lit(0)).cast("long").alias("users"),
-                                  F.col("d_last").alias("last_arrival"))
+                       .join(new_users, key, "left"))
+        if is_directory(spark, rollup_path):
+            prev = _latest_per_day(spark.read.parquet(rollup_path)
+                                        .where(F.col("day").isin(days) & F.col("batch_id").isin(done or [-1])))
+            prev = prev.drop("batch_id")
         else:
-            prev = spark.read.parquet(rollup_path).where(F.col("batch_id") == prev_id).drop("batch_id")
-            merged = (prev.join(delta, key, "full")
-                          .select(*key,
-                                  (F.coalesce("events", F.lit(0)) + F.coalesce("d_events", F.lit(0)))
-                                  .cast("long").alias("events"),
-                                  (F.coalesce("users", F.lit(0)) + F.coalesce("new_users", F.lit(0)))
-                                  .cast("long").alias("users"),
-                                  F.greatest("last_arrival", "d_last").alias("last_arrival")))
-        write_batch_partition(merged, rollup_path, batch_id)
-
-    return _start(valid_stream(feed), run, checkpoint, trigger)
+            prev = spark.createDataFrame([], "topic string, shop_id long, day date, events long, users long, "
+                                             "last_arrival timestamp_ntz")
+        merged = (prev.join(delta, key, "full")
+                      .select(*key,
+                              (F.coalesce("events", F.lit(0)) + F.coalesce("d_events", F.lit(0)))
+                              .cast("long").alias("events"),
+                              (F.coalesce("users", F.lit(0)) + F.coalesce("new_users", F.lit(0)))
+                              .cast("long").alias("users"),
+                              F.greatest("last_arrival", "d_last").alias("last_arrival")))
+        _write_day_partitions(pairs, pairs_path, batch_id)
+        _write_day_partitions(merged, rollup_path, batch_id)
+    events.unpersist()
+    write_batch_partition(spark.createDataFrame([(len(days),)], "days_touched int"), commits_path, batch_id)
 
 
 def read_daily_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rollup after the latest merged batch."""
-    rollup = spark.read.parquet(f"{out_dir}/rollup")
-    last = rollup.agg(F.max("batch_id").alias("batch_id"))
-    return rollup.join(last, "batch_id", "left_semi").select("topic", "shop_id", "day", "events", "users",
-                                                             "last_arrival")
+    """The rollup after the latest committed batch: for each day, its newest rows."""
+    done = committed_batches(spark, f"{out_dir}/commits")
+    if not done or not is_directory(spark, f"{out_dir}/rollup"):
+        return spark.createDataFrame([], "topic string, shop_id long, day date, events long, users long, "
+                                         "last_arrival timestamp_ntz")
+    rollup = spark.read.parquet(f"{out_dir}/rollup").where(F.col("batch_id").isin(done))
+    return _latest_per_day(rollup).select("topic", "shop_id", "day", "events", "users", "last_arrival")

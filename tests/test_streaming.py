@@ -110,3 +110,18 @@ def test_closed_days_have_final_counts(spark, feed_parts, sf001):
     assert closed.count() > 0
     assert closed.where(closed.day >= (last.date())).count() == 0
     assert multiset(closed.collect()) <= multiset(result.collect())
+
+
+def test_rollup_batch_replay_changes_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rollup"
+    events = feed.valid_events(read_parquet_table(spark, sf001, "log_lines"))
+    first, second = events.where("slot < 4"), events.where("slot >= 4")
+    streams.merge_into_rollup(first, 0, out)
+    streams.merge_into_rollup(second, 1, out)
+    once = multiset(streams.read_daily_rollup(spark, out).collect())
+    streams.merge_into_rollup(second, 1, out)
+    streams.merge_into_rollup(first, 0, out)
+    assert multiset(streams.read_daily_rollup(spark, out).collect()) == once
+    from storepulse.plans.feed import DAILY_ROLLUP_MERGE_SQL
+    from tests.compare import duckdb_rows
+    assert once == multiset(duckdb_rows(DAILY_ROLLUP_MERGE_SQL, sf001)[1])
