@@ -260,8 +260,12 @@ def read_view_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- daily rollup merge --------------------------------------------------------------
 
 def _write_day_partitions(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partitions (day, batch_id); a replay replaces only its own partitions."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write ``df`` as partitions (day, batch_id); a replay replaces only its own partitions.
+
+    Rows are first grouped by day so that each day is written by one task
+    (one file per day and batch instead of one per task and day).
+    """
+    (df.repartition("day").withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("day", "batch_id").parquet(path))
 
