@@ -25,8 +25,10 @@ from storepulse.streaming.source import is_directory
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
 
 
-def _start(df: DataFrame, run, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, run, checkpoint: str, trigger: dict | None,
+           output_mode: str = "append") -> StreamingQuery:
+    writer = (df.writeStream.foreachBatch(run).outputMode(output_mode)
+                .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or TRIGGER_AVAILABLE_NOW)).start()
 
 
@@ -220,33 +222,18 @@ def read_feed_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- view sessions -------------------------------------------------------------------
 
-def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user from (user_id, shop_id, time_stamp) rows (see plans.sessions)."""
-    from storepulse.operators.sessions import sessionize as batch_sessionize
-    return batch_sessionize(views, gap_minutes)
-
-
 def start_view_sessions(feed: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Sessions rebuilt, batch by batch, for the users whose views arrived.
+    """Sessions per user kept as streaming state (see ``streaming.sessions``).
 
-    Each batch appends its views to ``out_dir/views`` and recomputes the
-    sessions of the touched users over all their stored views, so a late
-    view that bridges two sessions merges them; the result never depends on
-    arrival order.
+    Each batch emits the complete session list of every user it touched;
+    the list is written to the batch's own partition, and the result takes,
+    per user, the list of the latest batch.
     """
-    views_path, sessions_path = f"{out_dir}/views", f"{out_dir}/sessions"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.where(F.col("user_id").isNotNull()).select("user_id", "shop_id", "time_stamp")
-        write_batch_partition(batch, views_path, batch_id)
-        stored = spark.read.parquet(views_path).where(F.col("batch_id") <= batch_id)
-        touched = batch.select("user_id").distinct()
-        sessions = sessionize(stored.join(touched, "user_id", "left_semi"), gap_minutes)
-        write_batch_partition(sessions, sessions_path, batch_id)
-
-    return _start(valid_stream(feed, "user_view"), run, checkpoint, trigger)
+    from storepulse.streaming.sessions import stateful_sessions
+    sessions = stateful_sessions(valid_stream(feed, "user_view"), gap_minutes)
+    return _start(sessions, partition_writer(f"{out_dir}/sessions", lambda b: b), checkpoint, trigger,
+                  output_mode="update")
 
 
 def read_view_sessions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -125,3 +125,17 @@ def test_rollup_batch_replay_changes_nothing(spark, sf001):
     from storepulse.plans.feed import DAILY_ROLLUP_MERGE_SQL
     from tests.compare import duckdb_rows
     assert once == multiset(duckdb_rows(DAILY_ROLLUP_MERGE_SQL, sf001)[1])
+
+
+def test_late_view_bridges_two_sessions():
+    from storepulse.streaming.sessions import merge_sessions
+    minute = 60 * 1_000_000
+    gap = 30 * minute
+    # Two sessions 50 minutes apart, then a late view in between joins them.
+    first = merge_sessions([], [], [], [], [0, 10 * minute, 60 * minute], [1, 2, 3], gap)
+    assert [(s, e, v) for s, e, v, _ in first] == [(0, 10 * minute, 2), (60 * minute, 60 * minute, 1)]
+    merged = merge_sessions([s for s, *_ in first], [e for _, e, *_ in first], [v for _, _, v, _ in first],
+                            [sorted(x) for *_, x in first], [35 * minute], [None], gap)
+    assert [(s, e, v, sorted(x)) for s, e, v, x in merged] == [(0, 60 * minute, 4, [1, 2, 3])]
+    exact_gap = merge_sessions([], [], [], [], [0, gap, 2 * gap + 1], [None, None, None], gap)
+    assert [v for _, _, v, _ in exact_gap] == [2, 1]
