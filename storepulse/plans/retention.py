@@ -8,13 +8,11 @@ of a shop's first-day viewers who come back on each later day.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.calendar import date_lit, event_date, in_date_range
-from storepulse.functions.numeric import percent_text, safe_divide
+from storepulse.functions.numeric import percent_text
 from storepulse.plans.turnover import top_daily_turnover, top_turnover_per_view_day
 
 OCTOBER_2016 = ("2016-10-01", "2016-10-31")
