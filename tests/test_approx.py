@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from storepulse.operators.sketches import heavy_hitters
@@ -18,7 +20,9 @@ def _within(estimate, exact):
     return abs(estimate - exact) <= 0.05 * exact
 
 
-def test_distinct_payers_close_to_exact(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_distinct_payers_close_to_exact(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     pay = read_parquet_table(spark, sf001, "user_pay")
     est = approx.approx_distinct_payers(pay)
     exact = pay.where("shop_id is not null").groupBy("shop_id").agg(F.countDistinct("user_id").alias("x"))
@@ -26,7 +30,9 @@ def test_distinct_payers_close_to_exact(spark, sf001):
     assert rows and all(_within(r.payers_estimate, r.x) for r in rows)
 
 
-def test_daily_active_users_close_to_exact(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_daily_active_users_close_to_exact(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     pay = read_parquet_table(spark, sf001, "user_pay")
     views = read_parquet_table(spark, sf001, "user_view")
     both = pay.unionByName(views).where("user_id is not null and time_stamp is not null")
@@ -35,7 +41,9 @@ def test_daily_active_users_close_to_exact(spark, sf001):
     assert rows and all(_within(r.users_estimate, r.x) for r in rows)
 
 
-def test_median_ranks_within_tolerance(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_median_ranks_within_tolerance(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     pay = read_parquet_table(spark, sf001, "user_pay")
     daily = {}
     for r in activity.daily_payment_counts(pay).collect():
@@ -50,7 +58,9 @@ def test_median_ranks_within_tolerance(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_heavy_hitters_bounds_on_views(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_heavy_hitters_bounds_on_views(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     views = read_parquet_table(spark, sf001, "user_view")
     counts = {r.shop_id: r["count"] for r in views.where("shop_id is not null").groupBy("shop_id").count().collect()}
     n = sum(counts.values())

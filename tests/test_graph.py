@@ -6,6 +6,7 @@ import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from storepulse.operators.cooccurrence import pair_counts
 from storepulse.operators.graph import connected_components, weighted_pagerank
@@ -60,7 +61,9 @@ def test_components_match_search(spark):
     assert got == {v: c for v, (c, _) in expected.items()}
 
 
-def test_components_on_real_graph(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_components_on_real_graph(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     pay = read_parquet_table(spark, sf001, "user_pay")
     shops = read_parquet_table(spark, sf001, "shop_info")
     edges = [(r.shop_a, r.shop_b) for r in network.shop_co_customer_similarity(pay, shops).collect()]
@@ -87,7 +90,9 @@ def test_pagerank_is_the_fixed_point(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-9
 
 
-def test_graph_rank_on_real_graph_sums_to_one(spark, sf001):
+@pytest.mark.parametrize("lake", ["sf001", "odd"])
+def test_graph_rank_on_real_graph_sums_to_one(spark, request, lake):
+    sf001 = request.getfixturevalue(lake)
     pay = read_parquet_table(spark, sf001, "user_pay")
     shops = read_parquet_table(spark, sf001, "shop_info")
     ranks = [r["rank"] for r in network.shop_graph_rank(pay, shops).collect()]
