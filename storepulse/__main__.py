@@ -4,6 +4,7 @@
     python -m storepulse run top_daily_turnover_report --lake /data/lake --out /data/out/top10
     python -m storepulse reports --lake /data/lake --parquet-out /data/reports
     python -m storepulse reports --lake /data/lake --jdbc-url jdbc:mysql://db/shops --user u --password p
+    python -m storepulse copy-shops --jdbc-url jdbc:mysql://db/shops --user u --password p --lake-out /data/lake
     python -m storepulse stream daily_shop_counts --lake /data/lake --out /data/s --checkpoint /data/ck
 """
 
@@ -40,6 +41,11 @@ def main(argv=None) -> int:
     rep.add_argument("--password")
     rep.add_argument("--shops-from-jdbc", action="store_true", help="read shop_info from the JDBC database")
     rep.add_argument("--only", nargs="+", help="publish only these report tables")
+    cp = sub.add_parser("copy-shops", help="copy shop_info from the database into the lake after a key check")
+    cp.add_argument("--jdbc-url", required=True)
+    cp.add_argument("--user")
+    cp.add_argument("--password")
+    cp.add_argument("--lake-out", required=True, help="Parquet folder; the table lands in <lake-out>/shop_info")
     st = sub.add_parser("stream", help="run a feed stream until it has consumed what is there")
     st.add_argument("name", choices=STREAMS)
     st.add_argument("--lake", required=True)
@@ -84,6 +90,15 @@ def main(argv=None) -> int:
         summary.show(truncate=False)
         return 0
 
+    if args.command == "copy-shops":
+        from storepulse.plans.quality import copy_shop_dimension
+        from storepulse.sources.lake import ShopDatabase
+        from storepulse.sources.sinks import ParquetSink
+        props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
+        copied = copy_shop_dimension(spark, ShopDatabase(args.jdbc_url, properties=props), ParquetSink(args.lake_out))
+        print(f"shop_info: {copied.count()} rows")
+        return 0
+
     from storepulse.sources.lake import read_parquet_table
     from storepulse.streaming import jobs as streams
     from storepulse.streaming.source import feed_stream

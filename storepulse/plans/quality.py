@@ -43,6 +43,21 @@ def load_shop_dimension(shops: DataFrame) -> DataFrame:
     return checked.select([F.col(f.name).cast(f.dataType) for f in SHOP_INFO.fields])
 
 
+def copy_shop_dimension(spark, shops_db, sink, table: str = "shop_info") -> DataFrame:
+    """Copy the shop table from the operational database into the lake.
+
+    The rows are read once and checkpointed, the key is checked on that
+    copy, and only then is the lake table replaced as a whole; a failed
+    check raises before anything is written.
+    """
+    from storepulse.session import checkpoint_root
+    checkpoint_root(spark)
+    snapshot = shops_db.read(spark).checkpoint(eager=True)
+    checked = load_shop_dimension(snapshot)
+    sink.replace(table, checked)
+    return sink.read(spark, table)
+
+
 def tagged_logs(pay: DataFrame, views: DataFrame) -> DataFrame:
     """Both logs in one relation with a ``log`` column."""
     return (pay.select(F.lit("user_pay").alias("log"), "user_id", "shop_id", "time_stamp")

@@ -70,3 +70,16 @@ def test_publish_one_report(spark, sf001, derby_url):
     assert [tuple(r) for r in summary.collect()] == [("top10avgpay", 10)]
     with pytest.raises(ValueError):
         reports.publish_report(spark, "nope", Lake(location=sf001), JdbcSink(derby_url))
+
+
+def test_copy_shop_dimension_from_database_to_lake(spark, sf001, derby_url, tmp_path):
+    from storepulse.plans.quality import copy_shop_dimension
+    shops = Lake(location=sf001).read(spark, "shop_info")
+    jdbc_overwrite(shops, derby_url, "shop_info")
+    copied = copy_shop_dimension(spark, ShopDatabase(derby_url), ParquetSink(str(tmp_path / "lake")))
+    assert multiset(copied.collect()) == multiset(shops.collect())
+    jdbc_overwrite(shops.unionByName(shops.limit(1)), derby_url, "shop_info")
+    with pytest.raises(DimensionKeyError):
+        copy_shop_dimension(spark, ShopDatabase(derby_url), ParquetSink(str(tmp_path / "lake")))
+    assert multiset(ParquetSink(str(tmp_path / "lake")).read(spark, "shop_info").collect()) == \
+        multiset(shops.collect())
