@@ -46,17 +46,16 @@ def build_session(app_name: str = "storepulse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
-    neither is set, a folder under the SQL warehouse is used and registered
-    as the session's checkpoint dir, so ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir``.  When it is unset, a folder under the
+    SQL warehouse is used instead.  Either way the folder is registered as
+    the context's checkpoint dir (if none is), so ``DataFrame.checkpoint``
+    works too.  The setting itself is never changed: it is a core config
+    that a running session cannot modify.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_storepulse_work"
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
