@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from storepulse.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
+# Per-node tables (rank or label, a few dozen bytes per node) are broadcast to
+# the edge join when the node count, known exactly, is at most this; larger
+# graphs join with a shuffle.
+BROADCAST_MAX_NODES = 2_000_000
+
+
+def _node_side(df: DataFrame, nodes: int) -> DataFrame:
+    return F.broadcast(df) if nodes <= BROADCAST_MAX_NODES else df
 
 
 def _materialize(df: DataFrame, iteration: int) -> DataFrame:
@@ -40,9 +48,10 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     """
     both = undirected(edges.select("src", "dst")).persist()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    nodes = labels.count()
     previous = None
     for i in range(1, max_iterations + 1):
-        offered = (both.join(labels, both.src == labels.node)
+        offered = (both.join(_node_side(labels, nodes), both.src == labels.node)
                        .groupBy(both.dst.alias("node")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offered, "node", "left")
                          .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
@@ -80,7 +89,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ranks = out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_weight)).alias("rank"))
     block = []
     for i in range(1, max_iterations + 1):
-        flow = (transitions.join(ranks, transitions.src == ranks.node)
+        flow = (transitions.join(_node_side(ranks, n), transitions.src == ranks.node)
                            .groupBy(transitions.dst.alias("node"))
                            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         updated = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
