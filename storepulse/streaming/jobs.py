@@ -6,9 +6,11 @@ stream (see :func:`storepulse.streaming.source.feed_stream`), writing under
 ``out_dir`` and ``checkpoint`` resumes where the last run stopped.  The
 matching ``read_*`` function returns the current result from ``out_dir``.
 
-Aggregates are kept as per-batch partial rows (one partition per batch id),
-and the result sums them; a batch replayed after a failure overwrites its own
-partition, so nothing is counted twice.
+Counts are kept as per-batch partial rows (one partition per batch id), and
+the result sums them; a batch replayed after a failure overwrites its own
+partition, so nothing is counted twice.  Sessions are per-user streaming
+state (``streaming.sessions``), and the daily rollup is merged into day
+partitions with a commit marker per batch.
 """
 
 from __future__ import annotations
