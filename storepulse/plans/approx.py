@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from storepulse.operators.sketches import approx_distinct, heavy_hitters, hll_estimate, hll_sketch
 from storepulse.plans.activity import daily_payment_counts
 
-PERCENTILE_ACCURACY = 10_000
+# Relative rank error 1/1000: ten times tighter than the 1% the quantiles need,
+# with summaries a tenth the size of the 1/10000 setting.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_distinct_payers(pay: DataFrame) -> DataFrame:
