@@ -9,7 +9,7 @@ matching ``read_*`` function returns the current result from ``out_dir``.
 Counts are kept as per-batch partial rows (one partition per batch id), and
 the result sums them; a batch replayed after a failure overwrites its own
 partition, so nothing is counted twice.  Sessions are per-user streaming
-state (``streaming.sessions``), and the daily rollup is merged into day
+tables merged batch by batch (``streaming.sessions``), and the daily rollup is merged into day
 partitions with a commit marker per batch.
 """
 
@@ -226,24 +226,18 @@ def read_feed_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_view_sessions(feed: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Sessions per user kept as streaming state (see ``streaming.sessions``).
-
-    Each batch emits the complete session list of every user it touched;
-    the list is written to the batch's own partition, and the result takes,
-    per user, the list of the latest batch.
-    """
-    from storepulse.streaming.sessions import stateful_sessions
-    sessions = stateful_sessions(valid_stream(feed, "user_view"), gap_minutes)
-    return _start(sessions, partition_writer(f"{out_dir}/sessions", lambda b: b), checkpoint, trigger,
-                  output_mode="update")
+    """Sessions per user, merged batch by batch into a session table (see ``streaming.sessions``)."""
+    from storepulse.streaming.sessions import merge_session_batch
+    path = f"{out_dir}/sessions"
+    return _start(valid_stream(feed, "user_view"),
+                  lambda batch, batch_id: merge_session_batch(batch, batch_id, path, gap_minutes),
+                  checkpoint, trigger)
 
 
 def read_view_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """For every user, the sessions written by the latest batch that touched the user."""
-    sessions = spark.read.parquet(f"{out_dir}/sessions")
-    latest = F.max("batch_id").over(Window.partitionBy("user_id"))
-    return (sessions.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
-                    .select("user_id", "session_start", "session_end", "views", "shops"))
+    from storepulse.streaming.sessions import read_sessions
+    return read_sessions(spark, f"{out_dir}/sessions")
 
 
 # --- daily rollup merge --------------------------------------------------------------

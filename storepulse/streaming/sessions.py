@@ -1,82 +1,77 @@
-"""Browsing sessions kept as streaming state per user.
+"""Browsing sessions kept as a per-user session table, merged batch by batch.
 
-The state of a user is the list of their sessions as intervals: start, end,
-number of views and the distinct shops.  Each micro-batch merges the user's
-new views into that list with one sweep in time order: two neighbours belong
-to one session when the pause between them is at most the gap.  A late view
-can extend a session or join two sessions, so the result never depends on
-arrival order.  The state grows with a user's number of sessions, not with
-their views.
+The state of a user is the list of their sessions: start, end, number of
+views and the distinct shops.  Each micro-batch merges the new views of the
+users it touches into those users' latest sessions: sessions and new views
+are intervals, sorted by start per user, and an interval opens a new session
+when it starts more than the gap after the furthest end seen before it.  A
+late view can extend a session or join two, so the result never depends on
+arrival order.  The work per batch follows the touched users' numbers of
+sessions, not their whole view history, and runs as Spark SQL windows.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-# The state-update function travels with the tasks (pickled by value).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from storepulse.streaming.sinks import write_batch_partition
+from storepulse.streaming.source import is_directory
+
+SESSION_COLUMNS = ("user_id", "session_start", "session_end", "views", "shops")
+
 
-SESSION_SCHEMA = ("user_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
-                  "views long, shops long")
-STATE_SCHEMA = "starts array<long>, ends array<long>, views array<long>, shops array<array<long>>"
+def merge_intervals(intervals: DataFrame, gap_minutes: int) -> DataFrame:
+    """Merge (user_id, start, end, views, shop_ids) intervals into sessions.
 
+    Returns user_id, session_start, session_end, views, shop_ids.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    order = Window.partitionBy("user_id").orderBy("start", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.timestamp_diff("MICROSECOND", reach, F.col("start"))
+    flagged = intervals.withColumn("_new", F.when(reach.isNull() | (pause > gap), 1).otherwise(0))
+    numbered = flagged.withColumn("_sid", F.sum("_new").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("user_id", "_sid")
+                    .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                         F.sum("views").cast("long").alias("views"),
+                         F.array_distinct(F.flatten(F.collect_list("shop_ids"))).alias("shop_ids"))
+                    .drop("_sid"))
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
 
+def latest_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """For every user, the session list written by the latest batch that touched the user."""
+    sessions = spark.read.parquet(path)
+    latest = F.max("batch_id").over(Window.partitionBy("user_id"))
+    return sessions.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")) \
+                   .drop("_latest", "batch_id")
 
-def merge_sessions(starts, ends, views, shops, new_times, new_shops, gap_micros: int):
-    """Merge new views (times in micros, shop or None) into sorted session intervals."""
-    items = [(s, e, v, set(sh)) for s, e, v, sh in zip(starts, ends, views, shops)]
-    items += [(t, t, 1, set() if s is None else {s}) for t, s in zip(new_times, new_shops)]
-    items.sort(key=lambda x: (x[0], x[1]))
-    merged = []
-    for s, e, v, sh in items:
-        if merged and s - merged[-1][1] <= gap_micros:
-            last = merged[-1]
-            merged[-1] = (last[0], max(last[1], e), last[2] + v, last[3] | sh)
-        else:
-            merged.append((s, e, v, set(sh)))
-    return merged
 
+def merge_session_batch(views: DataFrame, batch_id: int, path: str, gap_minutes: int = 30) -> None:
+    """Merge one batch of views (user_id, shop_id, time_stamp) into the session table at ``path``.
 
-def _update(gap_micros: int):
-    def update(key, batches: Iterator[pd.DataFrame], state):
-        times, shops = [], []
-        for pdf in batches:
-            times.extend(_micros(pdf["time_stamp"]).tolist())
-            shops.extend(None if pd.isna(x) else int(x) for x in pdf["shop_id"])
-        if state.exists:
-            st_starts, st_ends, st_views, st_shops = state.get
-        else:
-            st_starts, st_ends, st_views, st_shops = [], [], [], []
-        merged = merge_sessions(list(st_starts), list(st_ends), list(st_views),
-                                [list(x) for x in st_shops], times, shops, gap_micros)
-        state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged],
-                      [sorted(m[3]) for m in merged]))
-        user = key[0]
-        yield pd.DataFrame({
-            "user_id": np.full(len(merged), user, dtype="int64"),
-            "session_start": pd.to_datetime([m[0] for m in merged], unit="us"),
-            "session_end": pd.to_datetime([m[1] for m in merged], unit="us"),
-            "views": np.array([m[2] for m in merged], dtype="int64"),
-            "shops": np.array([len(m[3]) for m in merged], dtype="int64"),
-        })
-    return update
+    Writes the complete session lists of the touched users as partition
+    ``batch_id``; replaying a batch id rewrites the same partition.
+    """
+    spark = views.sparkSession
+    new = (views.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
+                .select("user_id", F.col("time_stamp").alias("start"), F.col("time_stamp").alias("end"),
+                        F.lit(1).cast("long").alias("views"),
+                        F.when(F.col("shop_id").isNotNull(), F.array("shop_id"))
+                         .otherwise(F.array().cast("array<bigint>")).alias("shop_ids")))
+    if is_directory(spark, path):
+        earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        latest = F.max("batch_id").over(Window.partitionBy("user_id"))
+        stored = (earlier.join(new.select("user_id").distinct(), "user_id", "left_semi")
+                         .withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
+                         .select("user_id", F.col("session_start").alias("start"),
+                                 F.col("session_end").alias("end"), "views", "shop_ids"))
+        new = new.unionByName(stored)
+    write_batch_partition(merge_intervals(new, gap_minutes), path, batch_id)
 
 
-def stateful_sessions(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Current sessions of every user touched in a micro-batch (streaming, update mode)."""
-    rows = views.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull()) \
-                .select("user_id", "shop_id", "time_stamp")
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _update(gap_minutes * 60 * 1_000_000), SESSION_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """The current sessions with their distinct-shop counts."""
+    return latest_sessions(spark, path).select("user_id", "session_start", "session_end", "views",
+                                               F.size("shop_ids").cast("long").alias("shops"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -127,15 +128,22 @@ def test_rollup_batch_replay_changes_nothing(spark, sf001):
     assert once == multiset(duckdb_rows(DAILY_ROLLUP_MERGE_SQL, sf001)[1])
 
 
-def test_late_view_bridges_two_sessions():
-    from storepulse.streaming.sessions import merge_sessions
-    minute = 60 * 1_000_000
-    gap = 30 * minute
-    # Two sessions 50 minutes apart, then a late view in between joins them.
-    first = merge_sessions([], [], [], [], [0, 10 * minute, 60 * minute], [1, 2, 3], gap)
-    assert [(s, e, v) for s, e, v, _ in first] == [(0, 10 * minute, 2), (60 * minute, 60 * minute, 1)]
-    merged = merge_sessions([s for s, *_ in first], [e for _, e, *_ in first], [v for _, _, v, _ in first],
-                            [sorted(x) for *_, x in first], [35 * minute], [None], gap)
-    assert [(s, e, v, sorted(x)) for s, e, v, x in merged] == [(0, 60 * minute, 4, [1, 2, 3])]
-    exact_gap = merge_sessions([], [], [], [], [0, gap, 2 * gap + 1], [None, None, None], gap)
-    assert [v for _, _, v, _ in exact_gap] == [2, 1]
+def test_late_view_bridges_two_sessions(spark):
+    from storepulse.streaming.sessions import merge_session_batch, read_sessions
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sessions"
+    schema = "user_id long, shop_id long, time_stamp timestamp_ntz"
+    t = dt.datetime(2016, 11, 1, 10)
+    minute = dt.timedelta(minutes=1)
+    # Made-up views: two sessions 50 minutes apart, then a late view in between joins them.
+    merge_session_batch(spark.createDataFrame([(1, 1, t), (1, 2, t + 10 * minute), (1, 3, t + 60 * minute)],
+                                              schema), 0, path)
+    first = sorted(tuple(r) for r in read_sessions(spark, path).collect())
+    assert first == [(1, t, t + 10 * minute, 2, 2), (1, t + 60 * minute, t + 60 * minute, 1, 1)]
+    merge_session_batch(spark.createDataFrame([(1, None, t + 35 * minute), (2, 5, t)], schema), 1, path)
+    merge_session_batch(spark.createDataFrame([(1, None, t + 35 * minute), (2, 5, t)], schema), 1, path)
+    got = sorted(tuple(r) for r in read_sessions(spark, path).collect())
+    assert got == [(1, t, t + 60 * minute, 4, 3), (2, t, t, 1, 1)]
+    merge_session_batch(spark.createDataFrame([(3, 1, t), (3, 1, t + 30 * minute), (3, 1, t + 61 * minute)],
+                                              schema), 2, path)
+    three = sorted(tuple(r)[3] for r in read_sessions(spark, path).where("user_id = 3").collect())
+    assert three == [1, 2]
