@@ -61,26 +61,29 @@ def view_index_for_top_shops(pay: DataFrame, views: DataFrame, shops: DataFrame,
                       ((F.col("views") / F.col("_base")) * F.lit(100.0)).alias("view_index"))
 
 
-def cohort_retention(views: DataFrame, start=OCTOBER_2016[0], end=OCTOBER_2016[1]) -> DataFrame:
-    """Share of each shop's first-day viewers who view it on every day of the range.
-
-    All dates of the range are listed (zero-filled) for every shop with a
-    non-empty cohort.  The cohort is joined on (shop_id, user_id), so the
-    work is a semi join and a distinct count, never a per-user loop.
+def cohort_retention(views: DataFrame, start=OCTOBER_2016[0], end=OCTOBER_2016[1],
+                     by: tuple[str, ...] = ("shop_id",)) -> DataFrame:
+    """Share of each group's first-day viewers who view it again on every day of the range.
+
+    Groups are the ``by`` columns (per shop by default; ``by=()`` gives one
+    cohort over all shops).  All dates of the range are listed (zero-filled)
+    for every group with a non-empty cohort.  The cohort is joined on the
+    group and the user, so the work is a semi join and a count of distinct
+    visits, never a per-user loop.
     """
+    keys = list(by)
     visits = (views.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull()
                           & in_date_range("time_stamp", start, end))
-                   .select("shop_id", "user_id", event_date("time_stamp").alias("day"))
+                   .select(*keys, "user_id", event_date("time_stamp").alias("day"))
                    .distinct())
-    cohort = visits.where(F.col("day") == date_lit(start)).select("shop_id", "user_id")
-    sizes = cohort.groupBy("shop_id").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (visits.join(cohort, ["shop_id", "user_id"], "left_semi")
-                    .groupBy("shop_id", "day").agg(F.count(F.lit(1)).alias("active")))
+    cohort = visits.where(F.col("day") == date_lit(start)).select(*keys, "user_id")
+    sizes = cohort.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (visits.join(cohort, [*keys, "user_id"], "left_semi")
+                    .groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("active")))
     days = F.explode(F.sequence(date_lit(start), date_lit(end))).alias("day")
-    grid = sizes.select("shop_id", "cohort_size", days)
-    return (grid.join(active, ["shop_id", "day"], "left")
-                .select("shop_id", "day", "cohort_size",
-                        F.coalesce("active", F.lit(0)).alias("active"))
+    grid = sizes.select(*keys, "cohort_size", days)
+    return (grid.join(active, [*keys, "day"], "left")
+                .select(*keys, "day", "cohort_size", F.coalesce("active", F.lit(0)).alias("active"))
                 .withColumn("retention", F.col("active") / F.col("cohort_size")))
 
 

@@ -76,3 +76,11 @@ def test_repartitioning_the_input_changes_nothing(spark, sf001):
                lambda p, v: sessions.last_view_before_payment(p, v),
                lambda p, v: sessions.user_view_sessions(v)):
         assert multiset(fn(pay, views).collect()) == multiset(fn(shuffled_pay, shuffled_views).collect())
+
+
+def test_overall_cohort(spark, sf001):
+    views = read_parquet_table(spark, sf001, "user_view")
+    overall = retention.cohort_retention(views, by=()).collect()
+    assert len(overall) == 31 and overall[0].cohort_size > 0
+    first_day = [r for r in overall if r.day.isoformat() == "2016-10-01"][0]
+    assert first_day.retention == 1.0 and all(r.retention <= 1.0 for r in overall)
