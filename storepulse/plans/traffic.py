@@ -69,20 +69,24 @@ def day_of_year_views(views: DataFrame, shops: DataFrame) -> DataFrame:
     return views_for_grain(calendar_views(views, shops), "day")
 
 
-def views_by_period_start(views: DataFrame, shops: DataFrame, shop_id: int | None = None) -> DataFrame:
+def views_by_period_start(views: DataFrame, shops: DataFrame, shop_id: int | None = None,
+                          grains=GRAINS) -> DataFrame:
     """Views per (grain, shop_id, period_start): month start, ISO Monday, or the date.
 
     Keyed by dates, years never merge.  Views with a NULL time are dropped.
+    ``grains`` picks any of month, week and day; ``shop_id`` restricts the
+    result to one shop (the filter reaches the scan).
     """
+    unknown = set(grains) - set(GRAINS)
+    if unknown:
+        raise ValueError(f"unknown grains: {sorted(unknown)}")
     timed = views.where(F.col("time_stamp").isNotNull())
     if shop_id is not None:
         timed = timed.where(F.col("shop_id") == F.lit(shop_id))
     daily = daily_view_counts(timed, shops)
-    starts = F.explode(F.array(
-        F.struct(F.lit("month").alias("grain"), cal.month_start("day").alias("period_start")),
-        F.struct(F.lit("week").alias("grain"), cal.week_start("day").alias("period_start")),
-        F.struct(F.lit("day").alias("grain"), F.col("day").alias("period_start")),
-    ))
+    start_of = {"month": cal.month_start("day"), "week": cal.week_start("day"), "day": F.col("day")}
+    starts = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), start_of[g].alias("period_start"))
+                                 for g in GRAINS if g in grains]))
     return (daily.select("shop_id", "views", starts.alias("p"))
                  .groupBy(F.col("p.grain").alias("grain"), "shop_id",
                           F.col("p.period_start").alias("period_start"))

@@ -84,3 +84,12 @@ def test_overall_cohort(spark, sf001):
     assert len(overall) == 31 and overall[0].cohort_size > 0
     first_day = [r for r in overall if r.day.isoformat() == "2016-10-01"][0]
     assert first_day.retention == 1.0 and all(r.retention <= 1.0 for r in overall)
+
+
+def test_period_start_single_grain(spark, sf001):
+    views = read_parquet_table(spark, sf001, "user_view")
+    shops = read_parquet_table(spark, sf001, "shop_info")
+    weeks = traffic.views_by_period_start(views, shops, grains=("week",))
+    everything = traffic.views_by_period_start(views, shops).where("grain = 'week'")
+    assert multiset(weeks.collect()) == multiset(everything.collect())
+    assert weeks.where(F.dayofweek("period_start") != 2).count() == 0
