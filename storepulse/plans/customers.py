@@ -151,13 +151,18 @@ def repeat_payer_rate(pay: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_payers(pay: DataFrame) -> DataFrame:
-    """Per shop and date: payers, first-time payers and returning payers."""
+    """Per shop and date: payers, first-time payers and returning payers.
+
+    A user's first date at a shop comes from a window over that user's
+    distinct payment dates there (at most one row per day of history).
+    """
+    from pyspark.sql import Window
     days = (pay.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull()
                       & F.col("time_stamp").isNotNull())
                .select("shop_id", "user_id", F.to_date("time_stamp").alias("day"))
                .distinct())
-    firsts = days.groupBy("shop_id", "user_id").agg(F.min("day").alias("first_day"))
-    return (days.join(firsts, ["shop_id", "user_id"])
+    first_day = F.min("day").over(Window.partitionBy("shop_id", "user_id"))
+    return (days.withColumn("first_day", first_day)
                 .groupBy("shop_id", "day")
                 .agg(F.count(F.lit(1)).alias("payers"),
                      F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_payers"))
