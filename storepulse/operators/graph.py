@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.session import checkpoint_root
+from storepulse.session import checkpoint_root, stored
 
 CHECKPOINT_EVERY = 4
 # Per-node tables (rank or label, a few dozen bytes per node) are broadcast to
@@ -40,32 +40,44 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
                  .unionByName(edges.select(F.col(dst).alias("src"), F.col(src).alias("dst"), *other)))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _stars(links: DataFrame) -> DataFrame:
+    """Link every node's neighbours to the smallest node among them and itself.
+
+    The two steps of alternating stars: first every node hands its larger
+    neighbours to the smallest one it knows, then its smaller ones.
+    """
+    both = undirected(links)
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("least"))
+    larger = (both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+                  .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+    smallest = larger.groupBy("src").agg(F.min("dst").alias("least"))
+    smaller = (larger.join(smallest, "src").where(F.col("dst") > F.col("least"))
+                     .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return smaller.unionByName(smallest.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of its component.
 
-    Min-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours; it stops when no label changes.
+    Links are turned into stars around ever smaller nodes until nothing
+    changes; then each node is linked to the smallest of its component and to
+    nothing else.  The number of rounds grows with the logarithm of the graph,
+    not with its longest path.  Edges with a null end or from a node to itself
+    link nothing, though the latter's node is a component.
     """
-    both = undirected(edges.select("src", "dst")).persist()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    nodes = labels.count()
-    previous = None
-    for i in range(1, max_iterations + 1):
-        offered = (both.join(_node_side(labels, nodes), both.src == labels.node)
-                       .groupBy(both.dst.alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                         .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                                 (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        updated = _materialize(updated, i)
-        changed = updated.where("changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if changed == 0:
+    given = edges.select("src", "dst").where("src is not null and dst is not null")
+    alone = given.where("src = dst").select("src", "dst")
+    links = stored(given.where("src <> dst").select(F.greatest("src", "dst").alias("src"),
+                                                    F.least("src", "dst").alias("dst")).distinct(), "components")
+    state = None
+    while True:
+        found = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if found == state or not found[0]:
             break
-    both.unpersist()
-    return labels.withColumnRenamed("label", "component")
+        state = found
+        links = stored(_stars(links), "components")
+    return (links.unionByName(links.select(F.col("dst").alias("src"), "dst")).unionByName(alone)
+                 .groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component")))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
