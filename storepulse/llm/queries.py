@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import packing, token_store
+from storepulse.llm import packing, simhash, token_store
 from storepulse.session import new_work_dir
 
 
@@ -26,3 +26,9 @@ def token_shards(spark: SparkSession, lake_dir: str) -> DataFrame:
     token_store.write_token_shards(_table(spark, lake_dir, "documents"), path)
     return token_store.read_token_shards(spark, path).select("doc_id", "start", "n_tokens",
                                                              F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each document's fingerprint and the first document of its group of near copies."""
+    found = simhash.near_duplicates(_table(spark, lake_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
