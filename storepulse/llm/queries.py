@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import packing, simhash, token_store
+from storepulse.llm import decontamination, packing, simhash, span_dedup, token_store
 from storepulse.session import new_work_dir
 
 
@@ -32,3 +32,20 @@ def near_duplicate_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near copies."""
     found = simhash.near_duplicates(_table(spark, lake_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs = _table(spark, lake_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_matches(docs, _table(spark, lake_dir, "benchmark"))
+    items = F.array_sort(F.array_compact(F.array_distinct(F.col("found.matches.item"))))
+    n_hit = decontamination.covered_words(F.col("found.matches"))
+    return found.select("doc_id", "found.n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
+
+
+def documents_without_repeats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """All documents, without the passages that an earlier document or line already has."""
+    docs = _table(spark, lake_dir, "documents")
+    return span_dedup.remove_repeated_spans(docs).select("doc_id", "removed_sentences", "text")
