@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, packing, simhash, span_dedup, token_store
+from storepulse.llm import decontamination, packing, quality_rules, simhash, span_dedup, token_store
 from storepulse.session import new_work_dir
 
 
@@ -49,3 +49,15 @@ def documents_without_repeats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier document or line already has."""
     docs = _table(spark, lake_dir, "documents")
     return span_dedup.remove_repeated_spans(docs).select("doc_id", "removed_sentences", "text")
+
+
+def trusted_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Keys of the documents that were labelled good and harmless."""
+    return _table(spark, lake_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Counts of each document, and whether the quality rules keep it."""
+    found = quality_rules.judge_quality(_table(spark, lake_dir, "documents"), trusted_documents(spark, lake_dir))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        "kept", "score")
