@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, packing, quality_rules, simhash, span_dedup, token_store
+from storepulse.llm import decontamination, packing, quality_rules, simhash, span_dedup, token_store, url_rules
 from storepulse.session import new_work_dir
 
 
@@ -61,3 +61,18 @@ def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
     found = quality_rules.judge_quality(_table(spark, lake_dir, "documents"), trusted_documents(spark, lake_dir))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                         "kept", "score")
+
+
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, lake_dir, "pages").select("page_id", "url"), rules).drop("url")
