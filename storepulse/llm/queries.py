@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, packing, quality_rules, simhash, span_dedup, token_store, url_rules
+from storepulse.llm import (compression_classifier, decontamination, language_id, packing, quality_rules, simhash,
+                            span_dedup, token_store, url_rules)
 from storepulse.session import new_work_dir
 
 
@@ -76,3 +77,25 @@ def page_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Whether the URL rules allow each page, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, lake_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The language of each document; a third of them are held out from training."""
+    docs = _table(spark, lake_dir, "documents")
+    model = language_id.fit_languages(docs.where(_fold(3) != 1))
+    return language_id.identify_languages(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred",
+                                                              "score", "spans")
+
+
+def document_quality_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How likely each document would be labelled good; a fifth of the labels are held out from training."""
+    docs = _table(spark, lake_dir, "documents")
+    model = compression_classifier.fit_compression(docs, _table(spark, lake_dir, "labels").where(_fold(5) != 0))
+    scored = compression_classifier.score_quality(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
