@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import (compression_classifier, decontamination, language_id, packing, quality_rules, simhash,
-                            span_dedup, token_store, url_rules)
+from storepulse.llm import (compression_classifier, decontamination, language_id, packing, quality_rules,
+                            resharding, simhash, span_dedup, token_store, url_rules)
 from storepulse.session import new_work_dir
 
 
@@ -99,3 +99,12 @@ def document_quality_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     scored = compression_classifier.score_quality(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def resharded_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Move all documents from 32 shards to 40 of equal size, read them back, and give each one's place."""
+    docs, path = _table(spark, lake_dir, "documents"), new_work_dir(spark, "shards")
+    resharding.reshard(docs, path, old_shards=32, new_shards=40)
+    shards = resharding.read_shards(spark, path, docs.schema)
+    return shards.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
