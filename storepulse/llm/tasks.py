@@ -38,4 +38,10 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
                 schema) -> DataFrame:
     """``df.mapInArrow`` with this package at hand in the tasks."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers outlive their tasks; what they hold is missing in later ones.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)

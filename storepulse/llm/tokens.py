@@ -25,8 +25,8 @@ END_ID = 0
 
 # Text handled at a time and distinct words remembered; both bound the memory
 # of a task and have no effect on the ids.
-BLOCK_BYTES = 8 << 20
-CACHED_WORDS = 600_000
+BLOCK_BYTES = 4 << 20
+CACHED_WORDS = 250_000
 
 _SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 
