@@ -45,7 +45,7 @@ def main(argv=None) -> int:
     cp.add_argument("--jdbc-url", required=True)
     cp.add_argument("--user")
     cp.add_argument("--password")
-    cp.add_argument("--lake-out", required=True, help="Parquet folder; the table lands in <lake-out>/shop_info")
+    cp.add_argument("--lake-out", required=True, help="Parquet folder; the table lands in <lake-out>/shop_info.parquet")
     st = sub.add_parser("stream", help="run a feed stream until it has consumed what is there")
     st.add_argument("name", choices=STREAMS)
     st.add_argument("--lake", required=True)
@@ -95,7 +95,8 @@ def main(argv=None) -> int:
         from storepulse.sources.lake import ShopDatabase
         from storepulse.sources.sinks import ParquetSink
         props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
-        copied = copy_shop_dimension(spark, ShopDatabase(args.jdbc_url, properties=props), ParquetSink(args.lake_out))
+        lake = ParquetSink(args.lake_out, suffix=".parquet")
+        copied = copy_shop_dimension(spark, ShopDatabase(args.jdbc_url, properties=props), lake)
         print(f"shop_info: {copied.count()} rows")
         return 0
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of each field: space, tab, CR, LF.
 FIELD_EDGE = " \t\r\n"
-DIGITS = "^[0-9]+$"
-TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DIGITS = "^[0-9]+\\z"
+TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 # Reasons a message is rejected, in the order the checks are applied.
 REASONS = ("null", "fields", "user", "shop", "time")
 MESSAGE_KEY = ("topic", "slot", "seq")

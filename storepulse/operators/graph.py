@@ -9,20 +9,14 @@ the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.session import checkpoint_root, stored
 
 CHECKPOINT_EVERY = 4
-# Per-node tables (rank or label, a few dozen bytes per node) are broadcast to
-# the edge join when the node count, known exactly, is at most this; larger
-# graphs join with a shuffle.
-BROADCAST_MAX_NODES = 2_000_000
-
-
-def _node_side(df: DataFrame, nodes: int) -> DataFrame:
-    return F.broadcast(df) if nodes <= BROADCAST_MAX_NODES else df
 
 
 def _materialize(df: DataFrame, iteration: int) -> DataFrame:
@@ -80,8 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component")))
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                      max_iterations: int = 500) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """(node, rank) for an undirected weighted graph with edges (src, dst, weight).
 
     ``r(v) = (1 - d) / n + d * sum_u r(u) * w(u, v) / W(u)`` is iterated from
@@ -100,14 +93,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     n, total_weight = totals[0], float(totals[1])
     ranks = out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_weight)).alias("rank"))
     block = []
-    for i in range(1, max_iterations + 1):
-        flow = (transitions.join(_node_side(ranks, n), transitions.src == ranks.node)
+    for i in count(1):
+        flow = (transitions.join(ranks, transitions.src == ranks.node)
                            .groupBy(transitions.dst.alias("node"))
                            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         updated = F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
         new = (ranks.join(flow, "node", "left")
                     .select("node", updated.alias("rank"), F.abs(F.col("rank") - updated).alias("delta")))
-        if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
+        if i % CHECKPOINT_EVERY == 0:
             new = _materialize(new, CHECKPOINT_EVERY)
             delta = new.agg(F.sum("delta")).first()[0]
             for cached in block:

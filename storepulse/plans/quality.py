@@ -122,13 +122,13 @@ def shop_info_violations(shops: DataFrame, city_ref: DataFrame, category_ref: Da
     Rules: unknown or NULL city code; city name (trimmed, one trailing ``市``
     removed) differing from the reference; unknown or NULL category code;
     category name (trimmed) differing; ``per_pay`` NULL or below 1; score
-    outside 0..5.  The reference tables are tiny and fixed; they join as
-    broadcasts.
+    outside 0..5.  The reference tables are tiny, so
+    Spark broadcasts them.
     """
     cities = city_ref.select("city_code", F.col("city_name").alias("ref_city"))
     cats = category_ref.select("cate_3_code", F.col("cate_3_name").alias("ref_cate"))
-    s = (shops.join(F.broadcast(cities), "city_code", "left")
-              .join(F.broadcast(cats), "cate_3_code", "left"))
+    s = (shops.join(cities, "city_code", "left")
+              .join(cats, "cate_3_code", "left"))
     city_known = F.col("ref_city").isNotNull()
     cate_known = F.col("ref_cate").isNotNull()
     city_name = strip_city_suffix(trim_label(F.col("city_name")))

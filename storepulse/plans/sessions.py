@@ -37,7 +37,8 @@ def last_view_before_payment(pay: DataFrame, views: DataFrame) -> DataFrame:
 def view_pay_attribution(pay: DataFrame, views: DataFrame, window_minutes: int = 120) -> DataFrame:
     """Per shop: payments, those preceded by a same-user view within the window, and the share."""
     linked = last_view_before_payment(pay, views)
-    hit = F.col("gap_seconds").isNotNull() & (F.col("gap_seconds") <= window_minutes * 60)
+    earliest = F.col("paid_at") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
+    hit = F.col("last_view_at") >= earliest
     return (linked.groupBy("shop_id")
                   .agg(F.sum("pay_rows").cast("long").alias("payments"),
                        F.sum(F.when(hit, F.col("pay_rows")).otherwise(0)).cast("long").alias("attributed"))

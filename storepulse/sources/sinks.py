@@ -63,9 +63,13 @@ class CatalogSink:
 @dataclass
 class ParquetSink:
     root: str
+    suffix: str = ""  # ".parquet" for the tables of a lake
+
+    def _path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/{name}")
+        df.write.mode("overwrite").parquet(self._path(name))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.root.rstrip('/')}/{name}")
+        return spark.read.parquet(self._path(name))

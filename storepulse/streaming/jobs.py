@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.feed import MESSAGE_KEY, parse_messages
 from storepulse.plans.feed import EVENT_COLUMNS, QUARANTINE_COLUMNS
-from storepulse.streaming.sinks import committed_batches, partition_writer, write_batch_partition
+from storepulse.streaming.sinks import committed_batches, partition_writer, read_batches, write_batch_partition
 from storepulse.streaming.source import is_directory
 
 TRIGGER_AVAILABLE_NOW = {"availableNow": True}
@@ -80,6 +80,14 @@ def read_ingested_log(spark: SparkSession, out_dir: str, topic: str) -> DataFram
                  .select("user_id", "shop_id", "time_stamp"))
 
 
+# Columns of the stream tables; a table whose batches all were empty has no file to take them from.
+DAILY_SCHEMA = "topic string, shop_id long, day date, events long, dropped long, last_arrival timestamp_ntz"
+PROGRESS_SCHEMA = ("topic string, slot int, rows long, min_seq long, max_seq long, last_arrival timestamp_ntz, "
+                   "messages long")
+PAIRS_SCHEMA = "topic string, shop_id long, user_id long, day date, batch_id long"
+ROLLUP_SCHEMA = "topic string, shop_id long, day date, events long, users long, last_arrival timestamp_ntz"
+
+
 # --- daily counts with a lateness limit ------------------------------------------
 
 def daily_counts_partial(events: DataFrame, lateness_hours: int = 24) -> DataFrame:
@@ -106,7 +114,7 @@ def start_daily_shop_counts(feed: DataFrame, out_dir: str, checkpoint: str, late
 
 
 def read_daily_shop_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).groupBy("topic", "shop_id", "day")
+    return (read_batches(spark, out_dir, DAILY_SCHEMA).groupBy("topic", "shop_id", "day")
                  .agg(F.sum("events").cast("long").alias("events"),
                       F.sum("dropped").cast("long").alias("dropped")))
 
@@ -119,7 +127,7 @@ def closed_days(counts: DataFrame, as_of, lateness_hours: int = 24) -> DataFrame
 
 def write_closed_days(spark: SparkSession, out_dir: str, table_path: str, lateness_hours: int = 24) -> DataFrame:
     """Publish the days closed by the feed's progress so far as a Parquet table (replaced whole)."""
-    progress = spark.read.parquet(out_dir).agg(F.max("last_arrival")).first()[0]
+    progress = read_batches(spark, out_dir, DAILY_SCHEMA).agg(F.max("last_arrival")).first()[0]
     closed = closed_days(read_daily_shop_counts(spark, out_dir), progress, lateness_hours) if progress \
         else read_daily_shop_counts(spark, out_dir).limit(0)
     closed.write.mode("overwrite").parquet(table_path)
@@ -130,12 +138,7 @@ def write_closed_days(spark: SparkSession, out_dir: str, table_path: str, latene
 
 def hourly_views_partial(events: DataFrame, lateness_hours: int = 1) -> DataFrame:
     """Views counted per (shop, hour window) in one batch, late ones left out."""
-    start = F.date_trunc("hour", "time_stamp")
-    end = start + F.make_dt_interval(F.lit(0), F.lit(1))
-    counted = F.col("arrived_at") < end + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
-    return (events.where(F.col("shop_id").isNotNull() & counted)
-                  .groupBy("shop_id", start.cast("timestamp_ntz").alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("views")))
+    return sliding_views_partial(events, 60, 60, lateness_hours)
 
 
 def sliding_views_partial(events: DataFrame, length_minutes: int = 60, slide_minutes: int = 15,
@@ -163,7 +166,8 @@ def start_sliding_views(feed: DataFrame, out_dir: str, checkpoint: str, lateness
 
 
 def read_window_views(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).groupBy("shop_id", "window_start")
+    return (read_batches(spark, out_dir, "shop_id long, window_start timestamp_ntz, views long")
+                 .groupBy("shop_id", "window_start")
                  .agg(F.sum("views").cast("long").alias("views")))
 
 
@@ -182,7 +186,8 @@ def start_running_turnover(feed: DataFrame, shops: DataFrame, out_dir: str, chec
 
 
 def read_running_turnover(spark: SparkSession, out_dir: str, shops: DataFrame) -> DataFrame:
-    totals = spark.read.parquet(out_dir).groupBy("shop_id").agg(F.sum("payments").cast("long").alias("payments"))
+    totals = read_batches(spark, out_dir, "shop_id long, payments long").groupBy("shop_id").agg(
+        F.sum("payments").cast("long").alias("payments"))
     return (totals.join(shops.select("shop_id", "per_pay"), "shop_id")
                   .select("shop_id", "payments",
                           (F.col("per_pay").cast("long") * F.col("payments")).alias("turnover")))
@@ -211,7 +216,8 @@ def start_feed_progress(feed: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_feed_progress(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(f"{out_dir}/raw").unionByName(spark.read.parquet(f"{out_dir}/first"))
+    parts = (read_batches(spark, f"{out_dir}/raw", PROGRESS_SCHEMA)
+             .unionByName(read_batches(spark, f"{out_dir}/first", PROGRESS_SCHEMA)))
     agg = parts.groupBy("topic", "slot").agg(
         F.sum("messages").cast("long").alias("messages"), F.sum("rows").cast("long").alias("rows"),
         F.min("min_seq").alias("min_seq"), F.max("max_seq").alias("max_seq"),
@@ -289,7 +295,7 @@ def merge_into_rollup(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     if days:
         pairs = events.where(F.col("user_id").isNotNull()).select(*key, "user_id").distinct()
         if is_directory(spark, pairs_path):
-            seen = (spark.read.parquet(pairs_path)
+            seen = (read_batches(spark, pairs_path, PAIRS_SCHEMA)
                          .where(F.col("day").isin(days) & F.col("batch_id").isin(done or [-1]))
                          .select(*key, "user_id"))
             pairs = pairs.join(seen, [*key, "user_id"], "left_anti")
@@ -298,12 +304,11 @@ def merge_into_rollup(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                                           F.max("arrived_at").alias("d_last"))
                        .join(new_users, key, "left"))
         if is_directory(spark, rollup_path):
-            prev = _latest_per_day(spark.read.parquet(rollup_path)
+            prev = _latest_per_day(read_batches(spark, rollup_path, ROLLUP_SCHEMA + ", batch_id long")
                                         .where(F.col("day").isin(days) & F.col("batch_id").isin(done or [-1])))
             prev = prev.drop("batch_id")
         else:
-            prev = spark.createDataFrame([], "topic string, shop_id long, day date, events long, users long, "
-                                             "last_arrival timestamp_ntz")
+            prev = spark.createDataFrame([], ROLLUP_SCHEMA)
         merged = (prev.join(delta, key, "full")
                       .select(*key,
                               (F.coalesce("events", F.lit(0)) + F.coalesce("d_events", F.lit(0)))
@@ -321,7 +326,6 @@ def read_daily_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rollup after the latest committed batch: for each day, its newest rows."""
     done = committed_batches(spark, f"{out_dir}/commits")
     if not done or not is_directory(spark, f"{out_dir}/rollup"):
-        return spark.createDataFrame([], "topic string, shop_id long, day date, events long, users long, "
-                                         "last_arrival timestamp_ntz")
-    rollup = spark.read.parquet(f"{out_dir}/rollup").where(F.col("batch_id").isin(done))
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    rollup = read_batches(spark, f"{out_dir}/rollup", ROLLUP_SCHEMA + ", batch_id long").where(F.col("batch_id").isin(done))
     return _latest_per_day(rollup).select("topic", "shop_id", "day", "events", "users", "last_arrival")

@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.streaming.sinks import write_batch_partition
+from storepulse.streaming.sinks import read_batches, write_batch_partition
 from storepulse.streaming.source import is_directory
 
+SESSION_SCHEMA = ("user_id long, session_start timestamp_ntz, session_end timestamp_ntz, views long, "
+                  "shop_ids array<long>, batch_id long")
 SESSION_COLUMNS = ("user_id", "session_start", "session_end", "views", "shops")
 
 
@@ -42,7 +44,7 @@ def merge_intervals(intervals: DataFrame, gap_minutes: int) -> DataFrame:
 
 def latest_sessions(spark: SparkSession, path: str) -> DataFrame:
     """For every user, the session list written by the latest batch that touched the user."""
-    sessions = spark.read.parquet(path)
+    sessions = read_batches(spark, path, SESSION_SCHEMA)
     latest = F.max("batch_id").over(Window.partitionBy("user_id"))
     return sessions.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")) \
                    .drop("_latest", "batch_id")
@@ -61,7 +63,7 @@ def merge_session_batch(views: DataFrame, batch_id: int, path: str, gap_minutes:
                         F.when(F.col("shop_id").isNotNull(), F.array("shop_id"))
                          .otherwise(F.array().cast("array<bigint>")).alias("shop_ids")))
     if is_directory(spark, path):
-        earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        earlier = read_batches(spark, path, SESSION_SCHEMA).where(F.col("batch_id") < batch_id)
         latest = F.max("batch_id").over(Window.partitionBy("user_id"))
         stored = (earlier.join(new.select("user_id").distinct(), "user_id", "left_semi")
                          .withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+
+from storepulse.streaming.source import is_directory
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,10 +31,11 @@ def partition_writer(path: str, transform: Callable[[DataFrame], DataFrame]):
     return run
 
 
-def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to consume everything and stop."""
-    query.awaitTermination()
-    return query
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches under ``path``; none if no batch had any, or none was written."""
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def committed_batches(spark, path: str) -> list[int]:
