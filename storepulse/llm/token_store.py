@@ -42,43 +42,55 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is never paired, so a document's symbols are its own.
     """
     symbols = ids.astype(np.uint32)
-    rules, lengths = [np.empty((0, 2), np.uint32)], [np.empty(0, np.uint32)]
-    count, least = 0, None
-    while len(symbols) > 1:
-        a, b = symbols[:-1], symbols[1:]
-        bucket = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKET_BITS)
-        free = (a != END_ID) & (b != END_ID)
-        seen = np.bincount(bucket[free], minlength=1 << _BUCKET_BITS)
+    rules, lengths, count = [np.empty((0, 2), np.uint32)], [np.empty(0, np.uint32)], 0
+    # Where a frequent pair may start.  A pair that is rare stays rare, so only
+    # the surroundings of new symbols are added.
+    at = np.flatnonzero((symbols[:-1] != END_ID) & (symbols[1:] != END_ID))
+    while len(at):
+        a, b = symbols[at], symbols[at + 1]
+        bucket = ((a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77)) >> np.uint32(32 - _BUCKET_BITS)).astype(np.int64)
+        seen = np.bincount(bucket, minlength=1 << _BUCKET_BITS)
         top = int(seen.max())
         if top < FREQUENT:
             break
+        times = seen[bucket]
         least = max(FREQUENT, top // 8)
-        at = np.flatnonzero((seen >= least)[bucket] & free)
+        waiting = at[np.flatnonzero((times >= FREQUENT) & (times < least))]
+        frequent = np.flatnonzero(times >= least)
+        at, a, b, bucket = at[frequent], a[frequent], b[frequent], bucket[frequent]
         owner = np.zeros(1 << _BUCKET_BITS, np.int64)
-        owner[bucket[at]] = at
-        own = owner[bucket[at]]
-        at = at[(a[at] == a[own]) & (b[at] == b[own])]
+        owner[bucket] = np.arange(len(at))
+        own = owner[bucket]
+        same = (a == a[own]) & (b == b[own])
+        # Pairs that share a bucket with another one wait for the next round.
+        waiting = np.concatenate([waiting, at[~same]])
+        at, bucket = at[same], bucket[same]
         # Of pairs that overlap, every other one is replaced.
         order = np.arange(len(at))
         fresh = np.r_[True, np.diff(at) > 1]
-        at = at[(order - np.maximum.accumulate(np.where(fresh, order, 0))) % 2 == 0]
-        used = np.bincount(bucket[at], minlength=1 << _BUCKET_BITS) >= FREQUENT // 4
-        at = at[used[bucket[at]]]
+        every_other = (order - np.maximum.accumulate(np.where(fresh, order, 0))) % 2 == 0
+        waiting = np.concatenate([waiting, at[~every_other]])
+        at, bucket = at[every_other], bucket[every_other]
+        used = np.bincount(bucket, minlength=1 << _BUCKET_BITS) >= FREQUENT // 4
+        at, bucket = at[used[bucket]], bucket[used[bucket]]
         chosen = np.flatnonzero(used)
         if not len(chosen):
             break
         pairs = np.stack([a[owner[chosen]], b[owner[chosen]]], axis=1)
-        known = np.concatenate(lengths)
         rules.append(pairs)
-        lengths.append(symbol_lengths(pairs.ravel(), known).reshape(-1, 2).sum(axis=1).astype(np.uint32))
+        lengths.append(symbol_lengths(pairs.ravel(), np.concatenate(lengths)).reshape(-1, 2).sum(axis=1)
+                       .astype(np.uint32))
         number = np.zeros(1 << _BUCKET_BITS, np.uint32)
         number[chosen] = FIRST_RULE + count + np.arange(len(chosen))
         count += len(chosen)
-        kept = np.ones(len(symbols), bool)
+        kept, near = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         kept[at + 1] = False
-        replaced = symbols.copy()
-        replaced[at] = number[bucket[at]]
-        symbols = replaced[kept]
+        near[waiting] = near[at] = True
+        near[np.maximum(at - 1, 0)] = near[np.maximum(at - 2, 0)] = True
+        symbols[at] = number[bucket]
+        kept = np.flatnonzero(kept)
+        symbols, near = symbols[kept], near[kept]
+        at = np.flatnonzero(near[:-1] & (symbols[:-1] != END_ID) & (symbols[1:] != END_ID))
     return np.concatenate(rules), np.concatenate(lengths), symbols
 
 

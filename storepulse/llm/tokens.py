@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ class TokenEncoder:
 
     def _word_table(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(flat ids, starts, lengths) with one entry for each of ``words``."""
-        at = np.fromiter((self.known.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         missing = np.flatnonzero(at < 0)
         new_words = [words[i] for i in missing.tolist()]
         ids, counts = self._encode_words(new_words)
