@@ -18,16 +18,16 @@ from storepulse.plans.customers import spend_per_payer
 GRAINS = ("month", "week", "day")
 
 
-def known_shop_views(views: DataFrame, shops: DataFrame) -> DataFrame:
-    """Views of shops present in the dimension (a semi join on the key)."""
-    return views.join(shops.select("shop_id"), "shop_id", "left_semi")
+def of_known_shops(counts: DataFrame, shops: DataFrame) -> DataFrame:
+    """Rows of shops present in the dimension; logs are aggregated before they come here."""
+    return counts.join(shops.select("shop_id"), "shop_id", "left_semi")
 
 
 def daily_view_counts(views: DataFrame, shops: DataFrame) -> DataFrame:
     """(shop_id, date, views) for known shops; the NULL-time views keep date NULL."""
-    return (known_shop_views(views, shops)
-            .groupBy("shop_id", cal.event_date("time_stamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("views")))
+    daily = (views.groupBy("shop_id", cal.event_date("time_stamp").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("views")))
+    return of_known_shops(daily, shops)
 
 
 def calendar_views(views: DataFrame, shops: DataFrame) -> DataFrame:
@@ -95,9 +95,8 @@ def views_by_period_start(views: DataFrame, shops: DataFrame, shop_id: int | Non
 
 def most_viewed_shops(views: DataFrame, shops: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` known shops with the most view rows (ties: smaller shop_id)."""
-    counts = (known_shop_views(views, shops)
-              .groupBy("shop_id").agg(F.count(F.lit(1)).alias("views")))
-    return top_k(counts, [F.col("views").desc(), F.col("shop_id")], k)
+    counts = views.groupBy("shop_id").agg(F.count(F.lit(1)).alias("views"))
+    return top_k(of_known_shops(counts, shops), [F.col("views").desc(), F.col("shop_id")], k)
 
 
 def most_viewed_profile(views: DataFrame, pay: DataFrame, shops: DataFrame, k: int = 50) -> DataFrame:
@@ -108,9 +107,8 @@ def most_viewed_profile(views: DataFrame, pay: DataFrame, shops: DataFrame, k: i
 
 def view_to_pay_conversion(views: DataFrame, pay: DataFrame, shops: DataFrame) -> DataFrame:
     """Per viewed known shop: views, viewers, payments, buyers and the two ratios."""
-    known = known_shop_views(views, shops)
-    view_counts = known.groupBy("shop_id").agg(F.count(F.lit(1)).alias("views"))
-    viewers = (known.where(F.col("user_id").isNotNull())
+    view_counts = of_known_shops(views.groupBy("shop_id").agg(F.count(F.lit(1)).alias("views")), shops)
+    viewers = (views.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull())
                     .select("shop_id", "user_id").distinct())
     payers = (pay.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull())
                  .select("shop_id", "user_id").distinct())

@@ -117,3 +117,16 @@ def test_pair_counts_when_baskets_span_arrow_batches(spark):
         for a, b in itertools.combinations(sorted(items), 2):
             expected[(a, b)] += 1
     assert got == dict(expected)
+
+
+def test_pairs_of_a_large_basket_are_split_without_loss(spark):
+    # Made-up baskets: one customer at 3000 shops with large and negative ids, and two at some of them.
+    shops = [i * 2**33 - 50 for i in range(3000)]
+    rows = [(1, s) for s in shops] + [(2, s) for s in shops[:30]] + [(3, s) for s in shops[20:40]]
+    found = pair_counts(spark.createDataFrame(rows, "u long, i long"), "u", "i", block_items=400).persist()
+    assert found.count() == 3000 * 2999 // 2
+    assert found.where("item_a >= item_b").isEmpty()
+    shared = {(r.item_a, r.item_b): r.common for r in found.where("common > 1").collect()}
+    expected = Counter(itertools.chain(itertools.combinations(shops[:30], 2), itertools.combinations(shops[20:40], 2)))
+    assert shared == {pair: n + 1 for pair, n in expected.items()}
+    found.unpersist()
