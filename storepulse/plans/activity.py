@@ -50,9 +50,8 @@ def dense_daily_payment_series(pay: DataFrame, shops: DataFrame, start=HISTORY[0
     The calendar of each shop is generated with ``sequence`` + ``explode``
     (one row per shop and date, no cross join), then joined to the counts.
     """
-    counts = daily_payment_counts(
-        pay.where(cal.in_date_range("time_stamp", start, end))
-           .join(shops.select("shop_id"), "shop_id", "left_semi"))
+    counts = (daily_payment_counts(pay.where(cal.in_date_range("time_stamp", start, end)))
+              .join(shops.select("shop_id"), "shop_id", "left_semi"))
     firsts = counts.groupBy("shop_id").agg(F.min("day").alias("first_day"))
     grid = firsts.select("shop_id", F.explode(F.sequence("first_day", cal.date_lit(end))).alias("day"))
     return (grid.join(counts, ["shop_id", "day"], "left")
@@ -140,10 +139,10 @@ def longest_inactive_gap(pay: DataFrame, start=HISTORY[0], end=HISTORY[1]) -> Da
 def dormant_shops(pay: DataFrame, shops: DataFrame, end=HISTORY[1], quiet_days: int = 30) -> DataFrame:
     """Known shops whose last payment is older than the last ``quiet_days`` dates."""
     end_date = cal.date_lit(end)
-    counted = (pay.where(F.col("time_stamp").isNotNull() & (cal.event_date("time_stamp") <= end_date))
-                  .join(shops.select("shop_id"), "shop_id", "left_semi"))
-    last = counted.groupBy("shop_id").agg(F.max(cal.event_date("time_stamp")).alias("last_day"),
-                                          F.count(F.lit(1)).alias("payments"))
+    last = (pay.where(F.col("time_stamp").isNotNull() & (cal.event_date("time_stamp") <= end_date))
+               .groupBy("shop_id").agg(F.max(cal.event_date("time_stamp")).alias("last_day"),
+                                       F.count(F.lit(1)).alias("payments"))
+               .join(shops.select("shop_id"), "shop_id", "left_semi"))
     return (last.where(F.col("last_day") < F.date_sub(end_date, quiet_days - 1))
                 .select("shop_id", "last_day",
                         F.datediff(end_date, "last_day").cast("int").alias("days_since"), "payments"))

@@ -140,10 +140,10 @@ def popularity_by_group(pay: DataFrame, shops: DataFrame, by: str = "cate_3_code
 def repeat_payer_rate(pay: DataFrame, shops: DataFrame) -> DataFrame:
     """Share of a shop's payers who paid on at least two different dates."""
     per_user = (pay.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
-                   .join(shops.select("shop_id"), "shop_id", "left_semi")
                    .groupBy("shop_id", "user_id")
                    .agg(F.min(F.to_date("time_stamp")).alias("first"),
                         F.max(F.to_date("time_stamp")).alias("last")))
+    per_user = per_user.join(shops.select("shop_id"), "shop_id", "left_semi")
     return (per_user.groupBy("shop_id")
                     .agg(F.count(F.lit(1)).alias("payers"),
                          F.count(F.when(F.col("first") < F.col("last"), 1)).alias("repeat_payers"))
