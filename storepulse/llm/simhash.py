@@ -96,7 +96,8 @@ def linked_pairs(values: np.ndarray, distance: int) -> Iterator[tuple[int, int]]
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             value = reached.pop()
-            near = np.bitwise_count(left ^ value) <= distance
+            # Unsigned, as the bits of a negative number's absolute value would be counted.
+            near = np.bitwise_count((left ^ value).view(np.uint64)) <= distance
             reached.extend(left[near])
             yield from zip(repeat(int(value)), left[near].tolist())
             left = left[~near]

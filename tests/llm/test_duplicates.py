@@ -18,6 +18,10 @@ def text(rng: random.Random, sentences: int = 12) -> str:
     return " ".join(sentence(rng) for _ in range(sentences))
 
 
+def differing_bits(a: int, b: int) -> int:
+    return ((a ^ b) % (1 << simhash.BITS)).bit_count()
+
+
 def test_some_table_leaves_out_any_three_bits():
     masks = simhash.covering_masks()
     finer = simhash.finer_masks(masks[0])
@@ -30,8 +34,10 @@ def test_some_table_leaves_out_any_three_bits():
 def test_components_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL", 4)  # so that full cells are dealt out again
     rng = random.Random(3)
-    values = [rng.getrandbits(63) for _ in range(40)]
-    values += [v ^ sum(1 << b for b in rng.sample(range(63), rng.randint(1, 4))) for v in values for _ in range(8)]
+    values = [rng.getrandbits(64) for _ in range(40)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for v in values for _ in range(8)]
+    values += [v ^ 1 << 63 ^ 1 << b for b, v in enumerate(values[:40])]
+    values = np.array(values, np.uint64).view(np.int64).tolist()
     frame = spark.createDataFrame([(v,) for v in set(values)], "fingerprint long")
     pairs = [(r.src, r.dst) for r in simhash.near_fingerprints(frame).collect()]
     parent = {v: v for v in values}
@@ -43,10 +49,10 @@ def test_components_match_all_pairs(spark, monkeypatch):
 
     expected = dict(parent)
     for a, b in combinations(set(values), 2):
-        if (a ^ b).bit_count() <= 3:
+        if differing_bits(a, b) <= 3:
             expected[root(a, expected)] = root(b, expected)
     for a, b in pairs:
-        assert 0 < (a ^ b).bit_count() <= 3
+        assert 0 < differing_bits(a, b) <= 3
         parent[root(a, parent)] = root(b, parent)
     groups = [{}, {}]
     for found, links in zip(groups, (parent, expected)):
