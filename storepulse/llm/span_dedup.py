@@ -1,10 +1,15 @@
 """Passages that repeat across a corpus, removed sentence by sentence.
 
-Texts are cut into sentences, long ones into pieces of a dozen words.  From each
-sentence a span reaches over the next ones until it has at least three sentences
-and twenty words, and is hashed.  Hashes that occur more than once are joined
-back to their spans; every sentence that a span other than the hash's first one
-covers is removed.  "First" is by document key, then by place.
+Texts are cut into sentences, and those of more than a dozen words into pieces.
+A piece begins at the word with the smallest hash of any eight neighbours, so
+equal passages get equal pieces wherever they stand in a sentence, except for
+up to seven words at their ends.  From each piece a span reaches over the next
+ones until it has at least three pieces and twenty words, and is hashed.  Any
+repeated passage of fifty words inside one sentence holds such a span.
+
+Hashes that occur more than once are joined back to their spans; every piece
+that a span other than the hash's first one covers is removed.  "First" is by
+document key, then by place.
 """
 
 from __future__ import annotations
@@ -24,11 +29,20 @@ from storepulse.session import stored
 SPAN_SENTENCES = 3
 SPAN_WORDS = 20
 PIECE_WORDS = 12
+# Every so many neighbouring words of a long sentence hold the beginning of a piece.
+WINDOW_WORDS = 8
 
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|\Z)")
 _WORD = re.compile(r"\S+")
 
 
+def piece_starts(words: list[str]) -> list[int]:
+    """Where the pieces of a long sentence begin: at its start and at the last smallest hash of each window."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, reversed(words)), np.uint64, len(words))
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS).argmin(axis=1)
+    return sorted({0, *(len(words) - 1 - smallest - np.arange(len(smallest))).tolist()})
+
+
 def sentences(text: str, piece_words: int = PIECE_WORDS) -> Iterator[tuple[int, list[str]]]:
     """(place of the first word, lower-cased words) of each sentence, long ones in pieces."""
     for found in _SENTENCE.finditer(text):
@@ -37,8 +51,9 @@ def sentences(text: str, piece_words: int = PIECE_WORDS) -> Iterator[tuple[int,
             yield found.start(), words
         elif words:
             places = [w.start() for w in _WORD.finditer(text, found.start(), found.end())]
-            for i in range(0, len(words), piece_words):
-                yield places[i] if i else found.start(), words[i:i + piece_words]
+            starts = piece_starts(words)
+            for i, end in zip(starts, starts[1:] + [len(words)]):
+                yield places[i] if i else found.start(), words[i:end]
 
 
 def span_hashes(text: str | None, least: int = SPAN_SENTENCES, least_words: int = SPAN_WORDS
@@ -84,9 +99,11 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     kind = source.schema["key"].dataType.simpleString()
     spans = stored(map_batches(source, spread, f"key {kind}, first int, count int, hash long"), "spans")
-    repeated = (spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "first")).alias("kept"))
-                     .where("n > 1").select("hash", "kept"))
-    return (spans.join(repeated, "hash").where(F.struct("key", "first") != F.col("kept"))
+    # Most spans occur once, so the first place is looked for among the others only.
+    shared = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    repeated = stored(spans.join(shared, "hash"), "spans")
+    kept = repeated.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("kept"))
+    return (repeated.join(kept, "hash").where(F.struct("key", "first") != F.col("kept"))
                  .groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("spans")))
 
 

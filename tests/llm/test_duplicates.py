@@ -87,6 +87,19 @@ def test_repeated_passage_stays_once(spark):
         assert (found[i].text, found[i].removed_sentences) == (dict((r[0], r[1]) for r in rows)[i], 0)
 
 
+def test_passage_inside_longer_sentences_is_found_at_any_offset():
+    rng = random.Random(13)
+    for offset in range(1, 25):
+        passage, *around = (sentence(rng, n)[:-1].lower() for n in (50, 30, 30, offset, 30))
+        first, second = (" ".join((before, passage, after)) for before, after in (around[:2], around[2:]))
+        shared = set(span_dedup.span_hashes(first)[0].tolist())
+        hashes, counts = span_dedup.span_hashes(second)
+        spans = [(i, n) for i, (h, n) in enumerate(zip(hashes.tolist(), counts.tolist())) if h in shared]
+        left, _ = span_dedup.cut(second, spans)
+        assert len(left.split()) <= len(second.split()) - 20
+        assert left.startswith(around[2]) and left.endswith(around[3])
+
+
 def test_benchmark_passages_and_their_places(spark):
     rng = random.Random(11)
     item, short = text(rng, 2), "Only four words here"
