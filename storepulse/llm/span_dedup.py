@@ -7,6 +7,10 @@ up to seven words at their ends.  From each piece a span reaches over the next
 ones until it has at least three pieces and twenty words, and is hashed.  Any
 repeated passage of fifty words inside one sentence holds such a span.
 
+In scripts without spaces between words, each character with its marks stands
+for a word when pieces are cut.  Two Chinese or Japanese characters, or four of
+the other scripts, count as one of a span's twenty words.
+
 Hashes that occur more than once are joined back to their spans; every piece
 that a span other than the hash's first one covers is removed.  "First" is by
 document key, then by place.
@@ -15,6 +19,7 @@ document key, then by place.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +37,25 @@ PIECE_WORDS = 12
 # Every so many neighbouring words of a long sentence hold the beginning of a piece.
 WINDOW_WORDS = 8
 
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|\Z)")
-_WORD = re.compile(r"\S+")
+# Ends of sentences: ASCII, full width, Arabic, Indic, Ethiopic, Tibetan, Burmese and Khmer.
+_ENDS = ".!?\n\u3002\uff01\uff1f\uff0e\uff61\u061f\u06d4\u0964\u0965\u1362\u1367\u0f0d\u0f0e\u104a\u104b\u17d4\u17d5"
+_SENTENCE = re.compile(f"[^{_ENDS}]*(?:[{_ENDS}]+\\s*|\\Z)")
+# Kana and Chinese characters; Thai, Lao, Tibetan, Burmese and Khmer.
+_EAST = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_SOUTH = "\u0e00-\u109f\u1780-\u17ff"
+_MARKS = "".join(c for c in map(chr, (*range(0x0E00, 0x10A0), *range(0x1780, 0x1800), 0x3099, 0x309A,
+                                      *range(0xFE00, 0xFE10))) if unicodedata.category(c)[0] == "M")
+_UNSPACED = re.compile(f"[{_EAST}{_SOUTH}]")
+_SOUTHERN = re.compile(f"[{_SOUTH}]")
+# A letter after a Burmese or Khmer stacking sign belongs to the one before.
+_WORD = re.compile(f"[{_EAST}{_SOUTH}](?:[{_MARKS}]|(?<=[\u1039\u17d2])[{_SOUTH}])*|[^\\s{_EAST}{_SOUTH}]+")
+
+
+def length_in_words(words: list[str]) -> float:
+    """How many words a piece counts for; a character of a script without spaces is a part of one."""
+    if not _UNSPACED.search("".join(words)):
+        return len(words)
+    return sum(0.25 if _SOUTHERN.match(w) else 0.5 if _UNSPACED.match(w) else 1 for w in words)
 
 
 def piece_starts(words: list[str]) -> list[int]:
@@ -45,8 +67,9 @@ def piece_starts(words: list[str]) -> list[int]:
 
 def sentences(text: str, piece_words: int = PIECE_WORDS) -> Iterator[tuple[int, list[str]]]:
     """(place of the first word, lower-cased words) of each sentence, long ones in pieces."""
+    spaced = not _UNSPACED.search(text)
     for found in _SENTENCE.finditer(text):
-        words = found[0].lower().split()
+        words = found[0].lower().split() if spaced else _WORD.findall(found[0].lower())
         if 0 < len(words) <= piece_words:
             yield found.start(), words
         elif words:
@@ -63,7 +86,7 @@ def span_hashes(text: str | None, least: int = SPAN_SENTENCES, least_words: int
     if len(found) < least:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     each = b"".join(xxhash.xxh64_digest(" ".join(words)) for words in found)
-    ends = np.cumsum([len(words) for words in found])
+    ends = np.cumsum([length_in_words(words) for words in found] if _UNSPACED.search(text) else list(map(len, found)))
     begin = np.r_[0, ends[:-1]]
     stop = np.maximum(np.searchsorted(ends, begin + least_words) + 1, np.arange(len(found)) + least)
     stop = stop[stop <= len(found)]

@@ -100,6 +100,23 @@ def test_passage_inside_longer_sentences_is_found_at_any_offset():
         assert left.startswith(around[2]) and left.endswith(around[3])
 
 
+def test_passages_without_spaces_are_found():
+    rng = random.Random(17)
+    # Random characters, made up for the test: Chinese, Thai with marks, and Khmer with stacked letters.
+    for letters, length in ((list(map(chr, range(0x4E00, 0x5200))), 100),
+                            ([chr(c) + m for c in range(0xE01, 0xE2F) for m in ("", "\u0e34", "\u0e38")], 150),
+                            ([chr(c) + m for c in range(0x1780, 0x17A3) for m in ("", "\u17b7", "\u17d2\u1780")], 150)):
+        passage, *around = ("".join(rng.choices(letters, k=n)) for n in (length, 40, 33, 35, 47))
+        first, second = (before + passage + after for before, after in (around[:2], around[2:]))
+        shared = set(span_dedup.span_hashes(first)[0].tolist())
+        hashes, counts = span_dedup.span_hashes(second)
+        left, _ = span_dedup.cut(second, [(i, n) for i, (h, n) in enumerate(zip(hashes.tolist(), counts.tolist()))
+                                          if h in shared])
+        assert len(left) < len(second) - len(passage) / 2
+        assert left.startswith(around[2]) and left.endswith(around[3])
+    assert len(list(span_dedup.sentences("\u4f60\u597d\u3002\u518d\u89c1\uff01"))) == 2
+
+
 def test_benchmark_passages_and_their_places(spark):
     rng = random.Random(11)
     item, short = text(rng, 2), "Only four words here"
