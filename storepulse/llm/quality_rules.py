@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.session import stored
+from storepulse.session import numbered, stored
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -151,19 +151,25 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     trusted documents all scores are 0.  Repeated rows are judged each on their
     own.
     """
+    return _judge(docs, likelihood_ratios(docs, trusted, key, text, ngram_words), key, text, ngram_words, least_score)
+
+
+def _judge(docs: DataFrame, ratios: DataFrame, key: str, text: str, ngram_words: int, least_score: float) -> DataFrame:
     # One row for each bucket, whatever the corpus.
-    ratios = F.broadcast(likelihood_ratios(docs, trusted, key, text, ngram_words))
-    found = text_statistics(docs, key, text).withColumn("_row", F.monotonically_increasing_id())
-    given = ["_row", *(c for c in found.columns if c not in ("hashes", "_row"))]
+    ratios = F.broadcast(ratios)
+    found = text_statistics(docs, key, text).withColumn("_number", F.monotonically_increasing_id())
+    given = [c for c in found.columns if c != "hashes"]
     scored = (_with_buckets(found, ngram_words)
-                   .join(ratios, "bucket", "left").groupBy(*given).agg(F.avg("ratio").alias("score")).drop("_row"))
+                   .join(ratios, "bucket", "left").groupBy(*given).agg(F.avg("ratio").alias("score")).drop("_number"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
                   .withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(0.0)) >= least_score)))
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-                     **options) -> DataFrame:
+                     ngram_words: int = NGRAM_WORDS, least_score: float = LEAST_SCORE) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` doesn't keep; rows without a key stay."""
-    rejected = judge_quality(docs, trusted, key, text, **options).where("not kept").select(F.col(key).alias("_rejected"))
-    return docs.join(rejected, docs[key] == rejected["_rejected"], "left_anti")
+    rows = numbered(docs, "quality_rules")
+    ratios = likelihood_ratios(rows, trusted, key, text, ngram_words)
+    judged = _judge(rows.where(F.col(key).isNotNull()), ratios, "_row", text, ngram_words, least_score)
+    return rows.join(judged.where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)

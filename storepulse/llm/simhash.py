@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.tasks import map_batches
 from storepulse.operators.graph import connected_components
-from storepulse.session import stored
+from storepulse.session import numbered, stored
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
@@ -150,7 +150,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` without the rows whose key isn't the smallest of its component."""
-    found = near_duplicates(docs, key, text, shingle_words, distance)
-    copies = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
-    return docs.join(copies, docs[key] == copies["_copy"], "left_anti")
+    """``docs`` with one row of each component: of those with the smallest key, the first.  Rows without a key stay."""
+    place = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.col("_row").alias("row")))
+    rows = numbered(docs, "near_duplicates")
+    found = near_duplicates(rows.withColumn("_place", place), "_place", text, shingle_words, distance)
+    copies = found.where(F.col("_place") != F.col("component_id")).select(F.col("_place.row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)

@@ -12,8 +12,8 @@ for a word when pieces are cut.  Two Chinese or Japanese characters, or four of
 the other scripts, count as one of a span's twenty words.
 
 Hashes that occur more than once are joined back to their spans; every piece
-that a span other than the hash's first one covers is removed.  "First" is by
-document key, then by place.
+that a span other than the hash's first one "First" is by
+document key, then by row and place.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.tasks import map_batches
-from storepulse.session import stored
+from storepulse.session import numbered, stored
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 20
@@ -104,9 +104,10 @@ def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join(text[starts[i]:starts[i + 1]] for i in np.flatnonzero(~gone)), int(gone.sum())
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, spans of (first sentence, count)) to remove, for documents that have any."""
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("key is not null")
+def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(row, spans of (first sentence, count)) to remove, for the numbered rows that have any."""
+    source = rows.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key"), F.col("_row").alias("row")).alias("key"),
+                                                       F.col(text).cast("string").alias("text"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches:
@@ -127,7 +128,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated = stored(spans.join(shared, "hash"), "spans")
     kept = repeated.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("kept"))
     return (repeated.join(kept, "hash").where(F.struct("key", "first") != F.col("kept"))
-                 .groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("spans")))
+                 .groupBy(F.col("key.row").alias("_row")).agg(F.collect_list(F.struct("first", "count")).alias("_spans")))
 
 
 def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -135,10 +136,9 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``docs`` with repeated passages cut from ``text``, and the number of sentences cut in ``removed``.
 
     Null texts, and texts of rows without a key, stay as they are.  Rows that
-    share a key are read as one document that says things twice, so each loses
-    what the other repeats.  A text may become empty; its row stays.
+    share a key are documents of their own.  A text may become empty; its row stays.
     """
-    found = repeated_spans(docs, key, text).withColumnRenamed("key", "_key").withColumnRenamed("spans", "_spans")
+    rows = numbered(docs, "repeated_spans")
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -147,7 +147,7 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.StructArray.from_arrays([pa.array([t for t, _ in out], pa.string()),
                                            pa.array([n for _, n in out], pa.int32())], ["text", "removed"])
 
-    joined = docs.join(found, docs[key] == found["_key"], "left")
+    joined = rows.join(repeated_spans(rows, key, text), "_row", "left")
     joined = joined.withColumn("_clean", clean.asNondeterministic()(F.col(text).cast("string"), "_spans"))
     return joined.select(*(F.col("_clean.text").alias(c) if c == text else F.col(c) for c in docs.columns),
                          F.col("_clean.removed").alias(removed))

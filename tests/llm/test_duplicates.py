@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from storepulse.llm import decontamination, simhash, span_dedup
+from storepulse.llm import decontamination, quality_rules, simhash, span_dedup
 
 
 def sentence(rng: random.Random, words: int = 10) -> str:
@@ -117,6 +117,19 @@ def test_passages_without_spaces_are_found():
     assert len(list(span_dedup.sentences("\u4f60\u597d\u3002\u518d\u89c1\uff01"))) == 2
 
 
+def test_rows_that_share_a_key_are_decided_on_their_own(spark):
+    rng = random.Random(19)
+    same, other, third = text(rng, 60), text(rng, 60), text(rng, 60)
+    docs = spark.createDataFrame([(1, same), (1, same), (1, other), (2, same), (3, other), (4, third), (4, "few words")],
+                                 "doc_id long, text string")
+    kept = [(1, same), (1, other), (4, third), (4, "few words")]
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == sorted(kept)
+    cleaned = span_dedup.remove_repeated_spans(docs).where("removed_sentences = 0").select("doc_id", "text").collect()
+    assert sorted(map(tuple, cleaned)) == sorted(kept)
+    good = quality_rules.drop_low_quality(docs, docs.select("doc_id").limit(0)).where("doc_id = 4").collect()
+    assert [r.text for r in good] == [third]
+
+
 def test_benchmark_passages_and_their_places(spark):
     rng = random.Random(11)
     item, short = text(rng, 2), "Only four words here"
