@@ -126,19 +126,20 @@ def best_languages(scores: np.ndarray, texts: np.ndarray, penalty: float = SWITC
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                   documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from about ``documents`` texts of each language, spread evenly by a hash of the text.
+    """Learn from about ``documents`` different texts of each language, spread evenly by a hash of the text.
 
-    Rows without a text or language teach nothing.
+    Copies count once.  Rows without a text or language teach nothing.
     """
     known = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
-    sizes = known.where("lang is not null").groupBy("lang").agg((documents / F.count(F.lit(1))).alias("share"))
+    known = known.where("lang is not null and text is not null")
+    different = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = different.groupBy("lang").agg((documents / F.count(F.lit(1))).alias("share"))
     rates = {r.lang: r.share for r in sizes.collect()}  # one row for each language
     if not rates:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
     languages = sorted(rates)
     share = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col("lang"))
-    chosen = known.where("lang is not null and text is not null").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams = np.zeros((len(languages), (1 << BUCKET_BITS) + len(SCRIPT_NAMES)), np.int64)

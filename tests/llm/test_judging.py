@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from storepulse.llm import compression_classifier, language_id, quality_rules, resharding, url_rules
 
 # Invented words that stand for two languages and for junk.
@@ -77,6 +79,14 @@ def test_languages_and_their_spans(spark):
     assert got[1].score == 1 and 0.5 < got[3].score < 1 and got[4].score == 0
 
 
+def test_copies_teach_a_language_once(spark):
+    rng = random.Random(7)
+    rows = [(prose(rng, words), lang) for _ in range(20) for words, lang in ((NORTH, "north"), (SOUTH, "south"))]
+    once, often = (language_id.fit_languages(spark.createDataFrame(rows + rows[:1] * n, "text string, lang string"))
+                   for n in (0, 500))
+    assert all(np.array_equal(a, b) for a, b in zip(once, often, strict=True))
+
+
 def test_compression_tells_held_out_texts_apart(spark):
     rng = random.Random(8)
     rows = [(i, prose(rng, NORTH if i % 2 else [w.upper() + "!!" for w in SOUTH], 150)) for i in range(400)]
