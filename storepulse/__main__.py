@@ -3,15 +3,21 @@
     python -m storepulse list
     python -m storepulse run top_daily_turnover_report --lake /data/lake --out /data/out/top10
     python -m storepulse reports --lake /data/lake --parquet-out /data/reports
-    python -m storepulse reports --lake /data/lake --jdbc-url jdbc:mysql://db/shops --user u --password p
-    python -m storepulse copy-shops --jdbc-url jdbc:mysql://db/shops --user u --password p --lake-out /data/lake
+    python -m storepulse reports --database lake --jdbc-url jdbc:mysql://db/shops --user u
+    python -m storepulse copy-shops --jdbc-url jdbc:mysql://db/shops --user u --lake-out /data/lake
+    python -m storepulse load-logs --lake /data/lake --database lake --mode append
+    python -m storepulse refresh --database lake --feed /data/feed --journal /data/journal \\
+        --jdbc-url jdbc:mysql://db/shops --driver com.mysql.cj.jdbc.Driver --user u
     python -m storepulse stream daily_shop_counts --lake /data/lake --out /data/s --checkpoint /data/ck
+
+The database password is read from STOREPULSE_DB_PASSWORD unless --password gives it.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 STREAMS = ("ingest", "daily_shop_counts", "hourly_views", "sliding_views", "running_turnover",
@@ -24,28 +30,51 @@ def _job_names():
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
+def _add_lake(parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", help="folder with one Parquet dataset per table")
+    source.add_argument("--database", help="catalog database that holds the tables")
+
+
+def _add_jdbc(parser, required: bool = False) -> None:
+    parser.add_argument("--jdbc-url", required=required)
+    parser.add_argument("--driver", help="class name of the JDBC driver")
+    parser.add_argument("--user")
+    parser.add_argument("--password", default=os.environ.get("STOREPULSE_DB_PASSWORD"))
+
+
+def _jdbc_properties(args) -> dict[str, str]:
+    return {k: v for k, v in (("driver", args.driver), ("user", args.user), ("password", args.password)) if v}
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="storepulse")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run one job over a lake folder")
+    run = sub.add_parser("run", help="run one job over a lake")
     run.add_argument("job")
-    run.add_argument("--lake", required=True)
+    _add_lake(run)
     run.add_argument("--out", help="write the result as Parquet here (replaced whole)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     rep = sub.add_parser("reports", help="publish the seven report tables")
-    rep.add_argument("--lake", required=True)
+    _add_lake(rep)
     rep.add_argument("--parquet-out")
-    rep.add_argument("--jdbc-url")
-    rep.add_argument("--user")
-    rep.add_argument("--password")
+    _add_jdbc(rep)
     rep.add_argument("--shops-from-jdbc", action="store_true", help="read shop_info from the JDBC database")
     rep.add_argument("--only", nargs="+", help="publish only these report tables")
     cp = sub.add_parser("copy-shops", help="copy shop_info from the database into the lake after a key check")
-    cp.add_argument("--jdbc-url", required=True)
-    cp.add_argument("--user")
-    cp.add_argument("--password")
+    _add_jdbc(cp, required=True)
     cp.add_argument("--lake-out", required=True, help="Parquet folder; the table lands in <lake-out>/shop_info.parquet")
+    load = sub.add_parser("load-logs", help="load both event logs into a catalog database")
+    load.add_argument("--lake", required=True)
+    load.add_argument("--database", required=True)
+    load.add_argument("--mode", choices=("overwrite", "append", "ignore", "error"), default="overwrite")
+    ref = sub.add_parser("refresh", help="add new feed messages and shops to a catalog database, then publish all reports")
+    ref.add_argument("--database", required=True)
+    ref.add_argument("--feed", required=True, help="folder that holds log_lines.parquet")
+    ref.add_argument("--journal", required=True, help="folder that keeps what earlier refreshes have done")
+    ref.add_argument("--reports-to-jdbc", action="store_true", help="publish to the JDBC database, not the catalog")
+    _add_jdbc(ref, required=True)
     st = sub.add_parser("stream", help="run a feed stream until it has consumed what is there")
     st.add_argument("name", choices=STREAMS)
     st.add_argument("--lake", required=True)
@@ -65,7 +94,8 @@ def main(argv=None) -> int:
         from storepulse import jobs
         if args.job not in _job_names():
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        df = getattr(jobs, args.job)(spark, args.lake)
+        from storepulse.sources.lake import Lake
+        df = getattr(jobs, args.job)(spark, args.lake or Lake(database=args.database))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
@@ -76,7 +106,7 @@ def main(argv=None) -> int:
         from storepulse.plans.reports import publish_report, run_report_suite
         from storepulse.sources.lake import Lake, ShopDatabase
         from storepulse.sources.sinks import JdbcSink, ParquetSink
-        props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
+        props = _jdbc_properties(args)
         if args.jdbc_url:
             sink = JdbcSink(args.jdbc_url, props)
         elif args.parquet_out:
@@ -84,7 +114,7 @@ def main(argv=None) -> int:
         else:
             parser.error("give --jdbc-url or --parquet-out")
         shops = ShopDatabase(args.jdbc_url, properties=props) if args.shops_from_jdbc and args.jdbc_url else None
-        lake = Lake(location=args.lake)
+        lake = Lake(location=args.lake, database=args.database)
         summary = (publish_report(spark, args.only, lake, sink, shops) if args.only
                    else run_report_suite(spark, lake, sink, shops))
         summary.show(truncate=False)
@@ -94,12 +124,30 @@ def main(argv=None) -> int:
         from storepulse.plans.quality import copy_shop_dimension
         from storepulse.sources.lake import ShopDatabase
         from storepulse.sources.sinks import ParquetSink
-        props = {k: v for k, v in (("user", args.user), ("password", args.password)) if v}
+        props = _jdbc_properties(args)
         lake = ParquetSink(args.lake_out, suffix=".parquet")
         copied = copy_shop_dimension(spark, ShopDatabase(args.jdbc_url, properties=props), lake)
         print(f"shop_info: {copied.count()} rows")
         return 0
 
+    if args.command == "load-logs":
+        from storepulse.sources.catalog import load_event_catalog
+        from storepulse.sources.lake import Lake, load_inputs
+        loaded = load_event_catalog(spark, load_inputs(spark, Lake(location=args.lake)), args.database, args.mode)
+        loaded.groupBy("log").count().show()
+        return 0
+
+    if args.command == "refresh":
+        from storepulse.plans.refresh import refresh_lake
+        from storepulse.sources.lake import ShopDatabase, read_parquet_table
+        from storepulse.sources.sinks import JdbcSink
+        props = _jdbc_properties(args)
+        sink = JdbcSink(args.jdbc_url, props) if args.reports_to_jdbc else None
+        rows = refresh_lake(spark, read_parquet_table(spark, args.feed, "log_lines"),
+                            ShopDatabase(args.jdbc_url, properties=props), args.database, args.journal, sink)
+        rows.groupBy("report").count().show()
+        return 0
+
     from storepulse.sources.lake import read_parquet_table
     from storepulse.streaming import jobs as streams
     from storepulse.streaming.source import feed_stream

@@ -1,27 +1,30 @@
 """Runnable jobs: each reads its tables from a lake folder and returns the result.
 
 A job has the signature ``job(spark, lake_dir) -> DataFrame``.  ``lake_dir``
-holds one Parquet dataset per table (``<lake_dir>/<table>.parquet``).  The
-DataFrame is lazy; write it, count it or collect it as the caller needs.
+holds one Parquet dataset per table (``<lake_dir>/<table>.parquet``); jobs that
+don't stream also take a ``Lake``, such as a catalog database.  The DataFrame is lazy; write it, count it or collect it as the caller needs.
 Parameters take the documented defaults; call the functions in
 ``storepulse.plans`` directly for other values.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import (activity, approx, customers, feed, models, network, quality, reports,
-                              retention, sessions, traffic, turnover, users)
+from storepulse.plans import (activity, approx, customers, feed, loyalty, models, network, quality, refresh, reports,
+                              retention, sessions, shops, traffic, turnover, users)
 from storepulse.session import new_work_dir
-from storepulse.sources.lake import Lake, read_parquet_table
+from storepulse.sources.catalog import load_event_catalog as load_logs
+from storepulse.sources.lake import Lake, LakeTable, load_inputs, read_parquet_table
 from storepulse.sources.sinks import ParquetSink
 from storepulse.streaming import jobs as streams
 from storepulse.streaming.source import feed_stream
 
 
-def _t(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    return read_parquet_table(spark, lake_dir, name)
+def _t(spark: SparkSession, lake_dir: str | Lake, name: str) -> DataFrame:
+    return lake_dir.read(spark, name) if isinstance(lake_dir, Lake) else read_parquet_table(spark, lake_dir, name)
 
 
 # --- turnover ---------------------------------------------------------------
@@ -215,12 +218,33 @@ def dormant_shops(spark, lake_dir):
     return activity.dormant_shops(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
 
 
+def payment_anomaly_days(spark, lake_dir):
+    return activity.payment_anomaly_days(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+# --- customer scores ---------------------------------------------------------------
+
+def customer_rfm_scores(spark, lake_dir):
+    return loyalty.customer_rfm_scores(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "shop_info"))
+
+
+def customer_return_scores(spark, lake_dir):
+    return loyalty.customer_return_scores(_t(spark, lake_dir, "user_pay"))
+
+
 # --- data quality ------------------------------------------------------------------
 
 def load_shop_dimension(spark, lake_dir):
     return quality.load_shop_dimension(_t(spark, lake_dir, "shop_info"))
 
 
+def conform_shop_dimension(spark, lake_dir):
+    """The clean shop table, written under a fresh folder of the checkpoint root and read back."""
+    sink = ParquetSink(new_work_dir(spark, "clean_shops"))
+    return shops.publish_clean_shops(spark, _t(spark, lake_dir, "shop_info"), _t(spark, lake_dir, "city_ref"),
+                                     _t(spark, lake_dir, "category_ref"), sink)
+
+
 def shops_without_activity(spark, lake_dir):
     return quality.shops_without_activity(_t(spark, lake_dir, "shop_info"), _t(spark, lake_dir, "user_pay"),
                                           _t(spark, lake_dir, "user_view"))
@@ -314,9 +338,9 @@ def stream_sliding_view_counts(spark, lake_dir):
 
 def stream_running_turnover(spark, lake_dir):
     out, ckpt = _stream_dirs(spark, "stream_running_turnover")
-    shops = _t(spark, lake_dir, "shop_info")
-    _await(streams.start_running_turnover(feed_stream(spark, lake_dir), shops, out, ckpt))
-    return streams.read_running_turnover(spark, out, shops)
+    shop_info = _t(spark, lake_dir, "shop_info")
+    _await(streams.start_running_turnover(feed_stream(spark, lake_dir), shop_info, out, ckpt))
+    return streams.read_running_turnover(spark, out, shop_info)
 
 
 def stream_feed_progress(spark, lake_dir):
@@ -389,3 +413,20 @@ def report_suite_run(spark, lake_dir):
     """Publish the seven reports as Parquet tables under a fresh folder of the checkpoint root."""
     sink = ParquetSink(new_work_dir(spark, "reports"))
     return reports.run_report_suite(spark, Lake(location=lake_dir), sink)
+
+
+def _new_database(purpose):
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
+def load_event_catalog(spark, lake_dir):
+    """Both logs loaded into a new catalog database and read back by name."""
+    return load_logs(spark, load_inputs(spark, Lake(location=lake_dir)), _new_database("events"))
+
+
+def nightly_lake_refresh(spark, lake_dir):
+    """Load the logs into a new catalog database, add the feed, and return the reports published from there."""
+    database = _new_database("lake")
+    load_logs(spark, load_inputs(spark, Lake(location=lake_dir)), database)
+    return refresh.refresh_lake(spark, _t(spark, lake_dir, "log_lines"), LakeTable(lake_dir, "shop_info"), database,
+                                new_work_dir(spark, "refresh_journal"))

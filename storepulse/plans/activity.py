@@ -58,6 +58,31 @@ def dense_daily_payment_series(pay: DataFrame, shops: DataFrame, start=HISTORY[0
                 .select("shop_id", "day", F.coalesce("payments", F.lit(0)).cast("long").alias("payments")))
 
 
+def payment_anomaly_days(pay: DataFrame, shops: DataFrame, start=HISTORY[0], end=HISTORY[1],
+                         baseline_days: int = 28, deviations: int = 3) -> DataFrame:
+    """Days with payments far above or below those of the shop's preceding days.
+
+    A day stands out if it lies more than ``deviations`` standard deviations from
+    the mean of its ``baseline_days`` predecessors, whose mean is at least 1.  With
+    n days of sum s and sum of squares q, n times the deviation is ``n * payments -
+    s`` and its variance ``n * q - s * s``; whole numbers compare without rounding.
+    """
+    before = Window.partitionBy("shop_id").orderBy("day").rowsBetween(-baseline_days, -1)
+    payments = F.col("payments").cast("decimal(19,0)")
+    judged = dense_daily_payment_series(pay, shops, start, end).select(
+        "*", F.count(F.lit(1)).over(before).alias("_days"), F.sum("payments").over(before).alias("_sum"),
+        F.sum((payments * payments).cast("decimal(28,0)")).over(before).alias("_squares"))
+    total = F.col("_sum").cast("decimal(19,0)")
+    spread = (baseline_days * F.col("_squares") - total * total).cast("decimal(38,0)")
+    apart = (baseline_days * payments - total).cast("decimal(19,0)")
+    return (judged.where((F.col("_days") == baseline_days) & (F.col("_sum") >= baseline_days))
+                  .select("shop_id", "day", "payments", "_sum", apart.alias("_apart"), spread.alias("_spread"))
+                  .where((F.col("_spread") > 0)
+                         & (F.col("_apart") * F.col("_apart") > deviations ** 2 * F.col("_spread")))
+                  .select("shop_id", "day", "payments", (F.col("_sum") / baseline_days).alias("expected"),
+                          (F.col("_apart").cast("double") / F.sqrt(F.col("_spread").cast("double"))).alias("deviation")))
+
+
 def rolling_7day_payments(pay: DataFrame) -> DataFrame:
     """Payments per shop and day, and in the seven calendar days ending that day."""
     counts = daily_payment_counts(pay).withColumn("_d", F.unix_date("day"))
@@ -237,3 +262,20 @@ WITH p AS (SELECT shop_id, max(CAST(time_stamp AS DATE)) AS last_day, CAST(count
 SELECT shop_id, last_day, CAST(DATE '2016-10-31' - last_day AS INTEGER) AS days_since, payments
 FROM p WHERE last_day < DATE '2016-10-31' - 29
 """
+
+PAYMENT_ANOMALY_DAYS_SQL = """
+WITH d AS (SELECT shop_id, CAST(time_stamp AS DATE) AS day, count(*) AS payments FROM user_pay
+           WHERE CAST(time_stamp AS DATE) BETWEEN DATE '2015-06-01' AND DATE '2016-10-31'
+             AND shop_id IN (SELECT shop_id FROM shop_info) GROUP BY 1, 2),
+g AS (SELECT shop_id, CAST(unnest(generate_series(min(day), DATE '2016-10-31', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM d GROUP BY shop_id),
+s AS (SELECT g.shop_id, g.day, coalesce(d.payments, 0) AS payments
+      FROM g LEFT JOIN d ON g.shop_id = d.shop_id AND g.day = d.day),
+w AS (SELECT *, count(*) OVER b AS days, CAST(sum(payments) OVER b AS HUGEINT) AS total,
+             CAST(sum(payments * payments) OVER b AS HUGEINT) AS squares
+      FROM s WINDOW b AS (PARTITION BY shop_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT shop_id, day, payments, total / 28 AS expected,
+       (28 * payments - total) / sqrt(28 * squares - total * total) AS deviation
+FROM w WHERE days = 28 AND total >= 28 AND 28 * squares > total * total
+  AND (28 * payments - total) * (28 * payments - total) > 9 * (28 * squares - total * total)
+"""

@@ -84,6 +84,17 @@ class ShopDatabase:
         return jdbc_scan(spark, self.url, self.table, self.properties)
 
 
+@dataclass(frozen=True)
+class LakeTable:
+    """A Parquet table of a lake folder, where no operational database is at hand."""
+
+    location: str
+    table: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_parquet_table(spark, self.location, self.table)
+
+
 @dataclass
 class Inputs:
     """One snapshot of the three inputs every report reads."""
