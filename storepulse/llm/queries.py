@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import (compression_classifier, decontamination, language_id, packing, quality_rules,
-                            resharding, simhash, span_dedup, token_store, url_rules)
+                            resharding, simhash, span_dedup, suffix_dedup, token_store, url_rules)
 from storepulse.session import new_work_dir
 
 
@@ -108,3 +108,10 @@ def resharded_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     shards = resharding.read_shards(spark, path, docs.schema)
     return shards.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How much of each document lies in long strings that the corpus holds more than once, and a hash of the rest."""
+    found = suffix_dedup.remove_repeated_strings(_table(spark, lake_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
