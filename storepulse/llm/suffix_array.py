@@ -1,9 +1,10 @@
 """Suffix arrays by induced sorting, and their common prefixes, on NumPy arrays.
 
 Suffixes are classified by whether they are smaller than the next one.  The
-leftmost smaller ones are sorted by their substrings, recursively where these
-repeat, and all other suffixes follow from them in two scans.  A scan takes as
-many suffixes at once as it can before one of them places another among them.
+leftmost smaller ones are sorted by their substrings, and where these repeat,
+recursively by twice as many substrings at a time.  All other suffixes follow from
+them in two scans.  A scan takes as many suffixes at once as it can before one of
+them places another among them.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ def _is_smaller(t: np.ndarray) -> np.ndarray:
 
 def _ranks_of_equals(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(place among equal values, where each value begins, how often it occurs) in a sorted array."""
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    sizes = np.diff(np.append(starts, len(ordered)))
-    return np.arange(len(ordered)) - np.repeat(starts, sizes), starts, sizes
+    new = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:-1])
+    starts = new.nonzero()[0]
+    sizes = starts[1:] - starts[:-1]
+    return np.arange(len(ordered)) - starts[:-1].repeat(sizes), starts[:-1], sizes
 
 
 def _scan(sa: np.ndarray, t: np.ndarray, wanted: np.ndarray, free: np.ndarray) -> None:
@@ -43,9 +46,7 @@ def _scan(sa: np.ndarray, t: np.ndarray, wanted: np.ndarray, free: np.ndarray) -
             ready = min(ready, int(places.min()) - done)
             kept = source[order] < ready
             sa[places[kept]] = before[order][kept]
-            letters = letters[kept]
-            _, starts, sizes = _ranks_of_equals(letters) if len(letters) else (None, [], 0)
-            free[letters[starts]] += sizes
+            free += np.bincount(letters[kept], minlength=len(free))
         size = min(2 * size, 1 << 16) if ready == len(block) else max(64, 2 * ready)
         done += ready
 
@@ -84,10 +85,27 @@ def _names(t: np.ndarray, places: np.ndarray, ordered: np.ndarray) -> np.ndarray
     return np.cumsum(new)
 
 
+def _order_of_names(names: np.ndarray, reach: int = 1) -> np.ndarray:
+    """The order of the suffixes of ``names``, each of which stands for ``reach`` neighbouring substrings."""
+    if names.max() + 1 == len(names):
+        order = np.empty(len(names), np.int64)
+        order[names] = np.arange(len(names))
+        return order
+    # Names of twice the reach: the own one, then that of the substrings that follow.
+    following = np.append(names[reach:] + 1, np.zeros(min(reach, len(names)), np.int64))
+    pairs = names * (len(names) + 1) + following
+    order = np.argsort(pairs, kind="stable")
+    wider = np.empty(len(names), np.int64)
+    wider[order] = np.cumsum(np.append(False, pairs[order[1:]] != pairs[order[:-1]]))
+    return _order_of_names(wider, 2 * reach)
+
+
 def suffix_array(t: np.ndarray) -> np.ndarray:
     """The places of all suffixes of ``t`` in order.  Its last value must be 0, and no other one may be."""
     if len(t) < 2:
         return np.arange(len(t))
+    # Short integers are sorted in linear time.
+    t = t.astype(np.uint16) if t.max() < 1 << 16 else t
     smaller = _is_smaller(t)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     places = np.flatnonzero(is_leftmost)
@@ -95,9 +113,9 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
     ordered = found[is_leftmost[found]]
     names = _names(t, places, ordered)
     if names[-1] + 1 < len(names):
-        reduced = np.empty(len(t), np.int64)
-        reduced[ordered] = names
-        ordered = places[suffix_array(reduced[places])]
+        named = np.empty(len(t), np.int64)
+        named[ordered] = names
+        ordered = places[_order_of_names(named[places])]
     return _induce(t, smaller, ordered)
 
 
