@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+# The folders that ``stored`` wrote in this run.
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh work folder and read back.
 
@@ -74,7 +79,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_paths[found] = path
+    return found
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a result of ``stored`` that nothing will read again."""
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_stored_paths.pop(df))
+    path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def numbered(df: DataFrame, purpose: str) -> DataFrame:
