@@ -86,9 +86,10 @@ def fit_compression(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     for value in (0, 1):
         some = known.where(F.col("_label") == value).orderBy(F.xxhash64("_key"), "_key").limit(texts)
         chosen = some if chosen is None else chosen.unionByName(some)
-    rows = (docs.join(F.broadcast(chosen), docs[key] == chosen["_key"])
-                .select("_label", F.col(text).cast("string"), F.pmod(F.xxhash64("_key"), F.lit(2)))
-                .where(F.col(text).isNotNull()).collect())  # bounded by ``texts``
+    contents = docs.select(F.col(key).alias("_doc"), F.col(text).cast("string").alias("_text"))
+    rows = (contents.join(F.broadcast(chosen), F.col("_doc") == F.col("_key"))
+                .select("_label", "_text", F.pmod(F.xxhash64("_key"), F.lit(2)))
+                .where("_text is not null").collect())  # bounded by ``texts``
     halves = [[(label, content) for label, content, half in rows if half == h] for h in (0, 1)]
     by_label = [[content for label, content in halves[0] if label == value and content] for value in (0, 1)]
     held = {value: sum(label == value for label, _ in halves[1]) for value in (0, 1)}

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.rows import unused_name
 from storepulse.llm.tasks import ship_package
 from storepulse.llm.tokens import byte_blocks
 
@@ -174,5 +175,6 @@ def covered_words(matches: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that hold a passage of ``items``."""
-    marked = find_benchmark_matches(docs, items, output="_found", **options)
-    return marked.where(F.size("_found.matches") == 0).drop("_found")
+    found = unused_name(docs, "_found")
+    marked = find_benchmark_matches(docs, items, output=found, **options)
+    return marked.where(F.size(f"{found}.matches") == 0).drop(found)

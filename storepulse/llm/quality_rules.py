@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.session import numbered, stored
+from storepulse.llm.rows import told_apart
+from storepulse.session import stored
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -167,9 +168,13 @@ def _judge(docs: DataFrame, ratios: DataFrame, key: str, text: str, ngram_words:
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-                     ngram_words: int = NGRAM_WORDS, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without the rows that ``judge_quality`` doesn't keep; rows without a key stay."""
-    rows = numbered(docs, "quality_rules")
+                     ngram_words: int = NGRAM_WORDS, least_score: float = LEAST_SCORE,
+                     row: Column | None = None) -> DataFrame:
+    """``docs`` without the rows that ``judge_quality`` doesn't keep; rows without a key stay.
+
+    ``row`` tells rows that share a key apart, as in ``rows.told_apart``.
+    """
+    rows, name = told_apart(docs, key, row, "quality_rules")
     ratios = likelihood_ratios(rows, trusted, key, text, ngram_words)
-    judged = _judge(rows.where(F.col(key).isNotNull()), ratios, "_row", text, ngram_words, least_score)
-    return rows.join(judged.where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)
+    judged = _judge(rows.where(F.col(key).isNotNull()), ratios, name, text, ngram_words, least_score)
+    return rows.join(judged.where("not kept").select(name), name, "left_anti").select(docs.columns)

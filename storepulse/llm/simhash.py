@@ -21,12 +21,13 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.rows import told_apart
 from storepulse.llm.tasks import map_batches
 from storepulse.operators.graph import connected_components
-from storepulse.session import numbered, stored
+from storepulse.session import stored
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
@@ -149,10 +150,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                         shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with one row of each component: of those with the smallest key, the first.  Rows without a key stay."""
-    place = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.col("_row").alias("row")))
-    rows = numbered(docs, "near_duplicates")
-    found = near_duplicates(rows.withColumn("_place", place), "_place", text, shingle_words, distance)
-    copies = found.where(F.col("_place") != F.col("component_id")).select(F.col("_place.row").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+                         shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE,
+                         row: Column | None = None) -> DataFrame:
+    """``docs`` with one row of each component: of those with the smallest key, the first.  Rows without a key stay.
+
+    ``row`` tells rows that share a key apart, as in ``rows.told_apart``.
+    """
+    rows, name = told_apart(docs, key, row, "near_duplicates")
+    place = F.when(F.col(key).isNotNull(), F.col(name)).alias("place")
+    found = near_duplicates(rows.select(place, F.col(text).alias("text")), "place", "text", shingle_words, distance)
+    copies = found.where(F.col("place") != F.col("component_id")).select(F.col("place").alias(name))
+    return rows.join(copies, name, "left_anti").select(docs.columns)

@@ -11,9 +11,9 @@ In scripts without spaces between words, each character with its marks stands
 for a word when pieces are cut.  Two Chinese or Japanese characters, or four of
 the other scripts, count as one of a span's twenty words.
 
-Hashes that occur more than once are joined back to their spans; every piece
-that a span other than the hash's first one "First" is by
-document key, then by row and place.
+Hashes that occur more than once are joined back to their spans.  Every piece in a
+span that is not the first one with its hash is removed.  The first is the one with
+the smallest document key, then row, then place.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.rows import told_apart, unused_name
 from storepulse.llm.tasks import map_batches
-from storepulse.session import numbered, stored
+from storepulse.session import discard, stored
 
 SPAN_SENTENCES = 3
 SPAN_WORDS = 20
@@ -104,10 +105,9 @@ def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join(text[starts[i]:starts[i + 1]] for i in np.flatnonzero(~gone)), int(gone.sum())
 
 
-def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(row, spans of (first sentence, count)) to remove, for the numbered rows that have any."""
-    source = rows.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key"), F.col("_row").alias("row")).alias("key"),
-                                                       F.col(text).cast("string").alias("text"))
+def repeated_spans(rows: DataFrame, row: str, text: str = "text") -> DataFrame:
+    """(key, spans of (first sentence, count)) to remove, for the rows that have any; ``key`` is the value of ``row``."""
+    source = rows.select(F.col(row).alias("key"), F.col(text).cast("string").alias("text"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches:
@@ -126,19 +126,21 @@ def repeated_spans(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Most spans occur once, so the first place is looked for among the others only.
     shared = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     repeated = stored(spans.join(shared, "hash"), "spans")
+    discard(spans)
     kept = repeated.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("kept"))
     return (repeated.join(kept, "hash").where(F.struct("key", "first") != F.col("kept"))
-                 .groupBy(F.col("key.row").alias("_row")).agg(F.collect_list(F.struct("first", "count")).alias("_spans")))
+                 .groupBy("key").agg(F.collect_list(F.struct("first", "count")).alias("spans")))
 
 
 def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          removed: str = "removed_sentences") -> DataFrame:
+                          removed: str = "removed_sentences", row: Column | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the number of sentences cut in ``removed``.
 
     Null texts, and texts of rows without a key, stay as they are.  Rows that
-    share a key are documents of their own.  A text may become empty; its row stays.
+    share a key are documents of their own; ``row`` tells them apart, as in
+    ``rows.told_apart``.  A text may become empty; its row stays.
     """
-    rows = numbered(docs, "repeated_spans")
+    rows, name = told_apart(docs, key, row, "repeated_spans")
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -147,7 +149,9 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return pa.StructArray.from_arrays([pa.array([t for t, _ in out], pa.string()),
                                            pa.array([n for _, n in out], pa.int32())], ["text", "removed"])
 
-    joined = rows.join(repeated_spans(rows, key, text), "_row", "left")
-    joined = joined.withColumn("_clean", clean.asNondeterministic()(F.col(text).cast("string"), "_spans"))
-    return joined.select(*(F.col("_clean.text").alias(c) if c == text else F.col(c) for c in docs.columns),
-                         F.col("_clean.removed").alias(removed))
+    spans, cleaned = unused_name(rows, "_spans"), unused_name(rows, "_clean")
+    found = repeated_spans(rows.where(F.col(key).isNotNull()), name, text).toDF(name, spans)
+    joined = rows.join(found, name, "left")
+    joined = joined.withColumn(cleaned, clean.asNondeterministic()(F.col(text).cast("string"), spans))
+    return joined.select(*(F.col(f"{cleaned}.text").alias(c) if c == text else F.col(c) for c in docs.columns),
+                         F.col(f"{cleaned}.removed").alias(removed))
