@@ -13,7 +13,6 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -90,11 +89,6 @@ def discard(df: DataFrame) -> None:
     path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def numbered(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` stored with a number for each row in ``_row``, so that rows with the same key can be told apart."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), purpose)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths can be used by Python code."""
     if path.startswith("file:"):
