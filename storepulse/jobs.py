@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.plans import (activity, approx, customers, feed, loyalty, models, network, quality, refresh, reports,
+from storepulse.plans import (activity, approx, customers, feed, loyalty, models, network, quality, ranges, refresh, reports,
                               retention, sessions, shops, traffic, turnover, users)
 from storepulse.session import new_work_dir
 from storepulse.sources.catalog import load_event_catalog as load_logs
@@ -174,6 +174,13 @@ def cohort_retention(spark, lake_dir):
     return retention.cohort_retention(_t(spark, lake_dir, "user_view"))
 
 
+def views_in_date_ranges(spark, lake_dir):
+    """Store the view totals under a fresh folder of the checkpoint root and answer the usual ranges from there."""
+    path = new_work_dir(spark, "view_totals")
+    ranges.add_views(_t(spark, lake_dir, "user_view"), path)
+    return ranges.views_in_date_ranges(spark, path, _t(spark, lake_dir, "shop_info"))
+
+
 # --- activity series ------------------------------------------------------------
 
 

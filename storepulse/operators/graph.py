@@ -83,6 +83,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     change of one step falls below ``tolerance``.  The change is measured at
     every checkpoint, so only one job runs per ``CHECKPOINT_EVERY`` steps.
     Every node has an edge, so no rank mass leaks and the ranks sum to 1.
+    Without edges there are no ranks.
     """
     both = undirected(edges.select("src", "dst", "weight"))
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("w_out")).persist()
@@ -90,7 +91,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
                        .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
                        .persist())
     totals = out_weight.agg(F.count(F.lit(1)), F.sum("w_out")).first()
-    n, total_weight = totals[0], float(totals[1])
+    n, total_weight = totals[0], float(totals[1] or 0)
+    if not n:
+        return out_weight.select(F.col("src").alias("node"), F.col("w_out").cast("double").alias("rank"))
     ranks = out_weight.select(F.col("src").alias("node"), (F.col("w_out") / F.lit(total_weight)).alias("rank"))
     block = []
     for i in count(1):

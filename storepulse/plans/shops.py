@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.calendar import event_date
+from storepulse.functions.calendar import date_lit
 from storepulse.functions.text import strip_city_suffix, trim_label
+from storepulse.plans.activity import daily_payment_counts
+from storepulse.session import stored
 
 
 def _known_code(rows: DataFrame, ref: DataFrame, code: str, name: str, spellings: list[Column]) -> DataFrame:
@@ -45,6 +47,54 @@ def publish_clean_shops(spark: SparkSession, shops: DataFrame, city_ref: DataFra
     return sink.read(spark, table)
 
 
+PRICE_VERSIONS = "shop_id bigint, valid_from date, valid_to date, price bigint"
+
+
+def add_price_export(versions: DataFrame, export: DataFrame, day) -> DataFrame:
+    """The price ``versions`` after the export (shop_id, price) of ``day``.
+
+    A shop's last version stays open until an export has another price; NULL equals
+    NULL.  Then it ends on the day before, and a new one begins.  Exports are added
+    in order of their days.  One that was added before changes nothing, so earlier
+    payments keep their value.
+    """
+    day = date_lit(day)
+    new = export.select(F.col("shop_id").alias("_shop"), F.col("price").cast("long").alias("_price"))
+    open_ones = versions.where("valid_to is null")
+    both = open_ones.join(new, open_ones["shop_id"] == new["_shop"], "full")
+    begins = F.col("shop_id").isNull() | ((F.col("valid_from") < day) & ~F.col("price").eqNullSafe(F.col("_price")))
+    changed = F.col("_shop").isNotNull() & begins
+    old = F.when(F.col("shop_id").isNotNull(), F.struct(
+        "shop_id", "valid_from", F.when(changed, F.date_sub(day, 1)).alias("valid_to"), "price"))
+    latest = F.when(changed, F.struct(F.col("_shop").alias("shop_id"), day.alias("valid_from"),
+                                      F.lit(None).cast("date").alias("valid_to"), F.col("_price").alias("price")))
+    now = both.select(F.explode(F.array(old, latest)).alias("v")).where("v is not null").select("v.*")
+    return versions.where("valid_to is not null").unionByName(now)
+
+
+def record_price_export(spark: SparkSession, export: DataFrame, day, sink, first: bool = False,
+                        table: str = "shop_prices") -> DataFrame:
+    """Add an export to the stored price versions and return them; ``first`` begins a new table."""
+    versions = spark.createDataFrame([], PRICE_VERSIONS) if first else sink.read(spark, table)
+    # The table is read and replaced, so the new versions are written elsewhere first.
+    sink.replace(table, stored(add_price_export(versions, export, day), table))
+    return sink.read(spark, table)
+
+
+def turnover_at_payment_price(pay: DataFrame, versions: DataFrame) -> DataFrame:
+    """Payments and turnover of every price version, each payment at the price of its day.
+
+    Payments are counted per shop and day before they meet the versions, of which a
+    shop has few.
+    """
+    daily = daily_payment_counts(pay).select(F.col("shop_id").alias("_shop"), "day", F.col("payments").alias("_n"))
+    within = (F.col("shop_id") == F.col("_shop")) & (F.col("day") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("day") <= F.col("valid_to")))
+    counted = (versions.join(daily, within, "left").groupBy("shop_id", "valid_from", "valid_to", "price")
+                       .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("payments")))
+    return counted.withColumn("turnover", F.col("price") * F.col("payments"))
+
+
 # Reference SQL (DuckDB).
 CONFORM_SHOP_DIMENSION_SQL = """
 WITH t AS (

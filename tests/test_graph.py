@@ -11,6 +11,7 @@ import pytest
 from storepulse.operators.cooccurrence import pair_counts
 from storepulse.operators.graph import connected_components, weighted_pagerank
 from storepulse.plans import network
+from storepulse.session import checkpoint_root
 from storepulse.sources.lake import read_parquet_table
 
 
@@ -130,3 +131,8 @@ def test_pairs_of_a_large_basket_are_split_without_loss(spark):
     expected = Counter(itertools.chain(itertools.combinations(shops[:30], 2), itertools.combinations(shops[20:40], 2)))
     assert shared == {pair: n + 1 for pair, n in expected.items()}
     found.unpersist()
+
+
+def test_a_graph_without_edges_has_no_ranks(spark):
+    checkpoint_root(spark)
+    assert weighted_pagerank(spark.createDataFrame([], "src long, dst long, weight long")).collect() == []
