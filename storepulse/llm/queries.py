@@ -102,10 +102,12 @@ def document_quality_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def resharded_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Move all documents from 32 shards to 40 of equal size, read them back, and give each one's place."""
-    docs, path = _table(spark, lake_dir, "documents"), new_work_dir(spark, "shards")
-    resharding.reshard(docs, path, old_shards=32, new_shards=40)
-    shards = resharding.read_shards(spark, path, docs.schema)
+    """Store all documents in 32 shards, go over to 40, read them back, and give each one's place."""
+    docs = _table(spark, lake_dir, "documents")
+    old, new = new_work_dir(spark, "shards"), new_work_dir(spark, "shards")
+    resharding.write_shards(docs, old, 32)
+    resharding.reshard(spark, old, new, 40, docs.schema)
+    shards = resharding.read_shards(spark, new, docs.schema)
     return shards.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -109,16 +109,43 @@ def test_fewest_bytes_move():
             n for (a, _), n in moved.items() if a == i) == capacity
 
 
+def test_groups_move_as_little_as_possible():
+    blocks = [resharding.Block(group, group % 3, f"{group % 3}-{group // 15}", 10) for group in range(60)]
+    for shards in (2, 3, 4, 5, 6):
+        placed = resharding.place_groups(blocks, shards)
+        moved = sum(b.size for b in blocks if placed[b.group] != b.shard)
+        assert moved == sum(max(0, 200 - (600 // shards if i < shards else 0)) for i in range(3))
+        assert set(Counter(placed.values()).values()) == {60 // shards}
+    assert resharding.place_groups([], 3) == {}
+
+
 def test_shards_are_equal_and_rows_whole(spark, tmp_path):
     rng = random.Random(9)
-    rows = [(i, rng.choice([None, "", "same text", prose(rng, NORTH, rng.randint(1, 40))]), i) for i in range(900)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, slot long")
-    resharding.reshard(docs, str(tmp_path / "shards"), old_shards=4, new_shards=6)
-    got = resharding.read_shards(spark, str(tmp_path / "shards"), docs.schema).collect()
-    assert sorted((r.doc_id, r.text or "") for r in got) == sorted((i, t or "") for i, t, _ in rows)
-    slots, sizes = defaultdict(list), Counter()
-    for r in got:
-        slots[r.shard].append(r.slot)
-        sizes[r.shard] += r.size
-    assert len(sizes) == 6 and max(sizes.values()) < 1.05 * min(sizes.values())
-    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    texts = [None, "", "same text", "another text"] + [prose(rng, NORTH, rng.randint(1, 40)) for _ in range(500)]
+    rows = [(i % 890, rng.choice(texts), i, "g", i) for i in range(900)]
+    rows += [(i, "a text with more copies than a shard can hold " * 3, i, "g", i) for i in range(900, 1300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot long, `group` string, _shard long")
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    resharding.write_shards(docs, old, 4)
+    resharding.reshard(spark, old, new, 5, docs.schema)
+    for path, count in ((old, 4), (new, 5)):
+        got = resharding.read_shards(spark, path, docs.schema).collect()
+        assert sorted((r._shard, r.doc_id, r.text or "-", r.group) for r in got) == sorted(
+            (n, i, t or "-", g) for i, t, _, g, n in rows)
+        slots, sizes, homes = defaultdict(list), Counter(), defaultdict(set)
+        for r in got:
+            slots[r.shard].append(r.slot)
+            sizes[r.shard] += r.size
+            homes[r.text or ""].add(r.shard)
+        assert len(sizes) == count and max(sizes.values()) < 1.05 * min(sizes.values())
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+        assert [len(h) for text, h in homes.items() if not text.startswith("a text with more")] == [1] * (len(homes) - 1)
+    before, after = ({r.file for r in spark.read.parquet(f"{path}/layout").collect()} for path in (old, new))
+    assert len(before & after) > len(before) / 2
+
+
+def test_shards_of_an_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    resharding.write_shards(docs, str(tmp_path / "old"), 4)
+    resharding.reshard(spark, str(tmp_path / "old"), str(tmp_path / "new"), 3, docs.schema)
+    assert resharding.read_shards(spark, str(tmp_path / "new"), docs.schema).count() == 0
