@@ -1,8 +1,9 @@
 """Quality rules for texts: fixed limits, then likeness to trusted text.
 
-After limits on length and repetition, a text is judged by its words.  Word
-n-grams are hashed into buckets, and two multinomial distributions are counted
-over the buckets: one over the trusted documents, one over all.  A document's
+After limits on length and repetition, a text is judged by its words and pairs of
+neighbouring words.  These n-grams are hashed into buckets, whose number grows with
+the corpus, and two multinomial distributions are counted over the buckets: one
+over the trusted documents, one over all.  A document's
 score is the mean, over its n-grams, of the log of the ratio of the two, so it
 doesn't depend on length.  Text that is common in the corpus but rare in trusted
 documents scores low.  Every document is compared with the same fixed threshold.
@@ -13,6 +14,8 @@ not words, go through the counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,11 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
-NGRAM_WORDS = 1
-BUCKETS = 1 << 16
-# Trusted documents that the target distribution is counted on, at most.
-TRUSTED_DOCUMENTS = 50_000
+# N-grams have 1, 2, 4 ... words, up to this many.
+NGRAM_WORDS = 2
+LEAST_BUCKETS = 1 << 16
+# Ratios of so many buckets, under 100 MB, are sent to every executor; more are joined by a shuffle.
+BROADCAST_BUCKETS = 1 << 21
 # Occurrences added to both counts of a bucket, so that rare words weigh little.
 SMOOTHING = 20.0
 LEAST_SCORE = -0.1
@@ -109,37 +113,48 @@ def _repeated_words(df: DataFrame) -> DataFrame:
               .drop("_windows", "_sorted", "_around"))
 
 
-def _with_buckets(df: DataFrame, ngram_words: int) -> DataFrame:
+def bucket_count(n_bytes: int) -> int:
+    """Buckets for a corpus of so many bytes, a power of two.
+
+    The number of different words in a corpus grows about with the square root of its length.
+    """
+    return max(LEAST_BUCKETS, 1 << math.ceil(math.log2(8 * math.sqrt(max(n_bytes, 1)))))
+
+
+def _with_buckets(df: DataFrame, ngram_words: int, buckets: int) -> DataFrame:
     """A row for each n-gram of the texts in ``hashes``, and one for texts without any."""
-    grams = _with_runs(df, "_grams", ngram_words).drop("hashes")
-    given = [c for c in grams.columns if c != "_grams"]
+    grams, length = df.withColumn("_grams", F.col("hashes")), 2
+    while length <= ngram_words:
+        grams = _with_runs(grams, "_runs", length)
+        grams = grams.withColumn("_grams", F.concat("_grams", "_runs")).drop("_runs")
+        length *= 2
+    given = [c for c in grams.columns if c not in ("_grams", "hashes")]
     return (grams.select(*given, F.explode_outer("_grams").alias("_gram"))
-                 .select(*given, F.pmod("_gram", F.lit(BUCKETS)).cast("int").alias("bucket")))
+                 .select(*given, F.pmod("_gram", F.lit(buckets)).cast("int").alias("bucket")))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-                      ngram_words: int = NGRAM_WORDS) -> DataFrame:
-    """(bucket, ratio): log of a bucket's count in trusted documents over what its share in all would give.
+                      ngram_words: int = NGRAM_WORDS) -> tuple[DataFrame, int]:
+    """(bucket, ratio) and the number of buckets.
 
-    ``trusted`` holds the keys of trusted documents, of which ``TRUSTED_DOCUMENTS``
-    are used, spread evenly by a hash.  The counts over the corpus cover every
-    document.
+    A ratio is the log of a bucket's count in trusted documents over what its share
+    in all would give.  ``trusted`` holds the keys of trusted documents.  The counts
+    cover every document.
     """
-    chosen = (trusted.select(F.col(key).alias("_trusted")).where(F.col(key).isNotNull()).distinct()
-                     .orderBy(F.xxhash64("_trusted"), "_trusted").limit(TRUSTED_DOCUMENTS))
-    df = _step(docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text")),
-               _words=_words(F.col("_text")))
-    df = df.select("_key", _hashes("_words").alias("hashes"))
-    df = df.join(F.broadcast(chosen), df["_key"] == chosen["_trusted"], "left")
-    df = df.select("hashes", F.col("_trusted").isNotNull().cast("long").alias("target"))
-    counts = (_with_buckets(df, ngram_words).where("bucket is not null")
+    chosen = trusted.select(F.col(key).alias("_trusted")).where(F.col(key).isNotNull()).distinct()
+    source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
+    buckets = bucket_count(source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0)
+    df = source.join(chosen, F.col("_key") == F.col("_trusted"), "left")
+    df = _step(df.select("_text", F.col("_trusted").isNotNull().cast("long").alias("target")), _words=_words(F.col("_text")))
+    counts = (_with_buckets(df.select("target", _hashes("_words").alias("hashes")), ngram_words, buckets)
+                .where("bucket is not null")
                 .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("target").alias("target")))
     counts = stored(counts, "likelihood_ratios")
     raw, target = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first()
 
     expected = F.col("raw") * F.lit(target / max(raw, 1))
     ratio = F.log((F.col("target") + SMOOTHING) / (expected + SMOOTHING))
-    return counts.select("bucket", ratio.alias("ratio"))
+    return counts.select("bucket", ratio.alias("ratio")), buckets
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
@@ -155,12 +170,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     return _judge(docs, likelihood_ratios(docs, trusted, key, text, ngram_words), key, text, ngram_words, least_score)
 
 
-def _judge(docs: DataFrame, ratios: DataFrame, key: str, text: str, ngram_words: int, least_score: float) -> DataFrame:
-    # One row for each bucket, whatever the corpus.
-    ratios = F.broadcast(ratios)
+def _judge(docs: DataFrame, model: tuple[DataFrame, int], key: str, text: str, ngram_words: int,
+           least_score: float) -> DataFrame:
+    ratios, buckets = model
+    if buckets <= BROADCAST_BUCKETS:
+        ratios = F.broadcast(ratios)
     found = text_statistics(docs, key, text).withColumn("_number", F.monotonically_increasing_id())
     given = [c for c in found.columns if c != "hashes"]
-    scored = (_with_buckets(found, ngram_words)
+    scored = (_with_buckets(found, ngram_words, buckets)
                    .join(ratios, "bucket", "left").groupBy(*given).agg(F.avg("ratio").alias("score")).drop("_number"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
@@ -175,6 +192,6 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", t
     ``row`` tells rows that share a key apart, as in ``rows.told_apart``.
     """
     rows, name = told_apart(docs, key, row, "quality_rules")
-    ratios = likelihood_ratios(rows, trusted, key, text, ngram_words)
-    judged = _judge(rows.where(F.col(key).isNotNull()), ratios, name, text, ngram_words, least_score)
+    model = likelihood_ratios(rows, trusted, key, text, ngram_words)
+    judged = _judge(rows.where(F.col(key).isNotNull()), model, name, text, ngram_words, least_score)
     return rows.join(judged.where("not kept").select(name), name, "left_anti").select(docs.columns)

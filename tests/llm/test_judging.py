@@ -48,6 +48,33 @@ def test_text_unlike_the_trusted_is_dropped(spark):
     assert quality_rules.judge_quality(docs, trusted.limit(0)).where("kept").count() == 90
 
 
+def test_scores_match_a_plain_count(spark):
+    rng = random.Random(3)
+    ordered = [" ".join((NORTH * 8)[rng.randint(0, 7):][:30 + i % 9]) for i in range(60)]
+    mixed = [" ".join(rng.sample(text.split(), len(text.split()))) for text in ordered]
+    texts = ordered + mixed
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id long")
+    scores = {r.doc_id: r.score for r in quality_rules.judge_quality(docs, trusted).collect()}
+
+    def grams(text):
+        words = text.split()
+        return words + list(zip(words, words[1:], strict=False))
+
+    everywhere = Counter(g for text in texts for g in grams(text))
+    target = Counter(g for text in ordered[::2] for g in grams(text))
+    share, smoothing = target.total() / everywhere.total(), quality_rules.SMOOTHING
+    for i, text in enumerate(texts):
+        ratios = [np.log((target[g] + smoothing) / (everywhere[g] * share + smoothing)) for g in grams(text)]
+        assert abs(scores[i] - np.mean(ratios)) < 1e-9
+    assert all(scores[i] > scores[i + 60] for i in range(60))  # the same words in another order
+
+
+def test_buckets_grow_with_the_corpus():
+    counts = [quality_rules.bucket_count(10 ** n) for n in range(15)]
+    assert counts[0] == 1 << 16 and counts == sorted(counts) and counts[14] > 1000 * counts[0]
+
+
 def test_longest_rule_decides(spark):
     rng = random.Random(4)
     hosts = [".".join(rng.choices(["a", "b", "a-b", "c"], k=rng.randint(1, 4))) for _ in range(200)]
