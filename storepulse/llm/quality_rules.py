@@ -34,6 +34,8 @@ NGRAM_WORDS = 2
 LEAST_BUCKETS = 1 << 16
 # Ratios of so many buckets, under 100 MB, are sent to every executor; more are joined by a shuffle.
 BROADCAST_BUCKETS = 1 << 21
+# The same for the keys of trusted documents.
+BROADCAST_KEYS = 1 << 21
 # Occurrences added to both counts of a bucket, so that rare words weigh little.
 SMOOTHING = 20.0
 LEAST_SCORE = -0.1
@@ -142,6 +144,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
     cover every document.
     """
     chosen = trusted.select(F.col(key).alias("_trusted")).where(F.col(key).isNotNull()).distinct()
+    if chosen.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        chosen = F.broadcast(chosen)
     source = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
     buckets = bucket_count(source.agg(F.sum(F.octet_length("_text"))).first()[0] or 0)
     df = source.join(chosen, F.col("_key") == F.col("_trusted"), "left")
