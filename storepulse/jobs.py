@@ -290,6 +290,12 @@ def view_pay_attribution(spark, lake_dir):
     return sessions.view_pay_attribution(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"))
 
 
+def view_payment_paths(spark, lake_dir):
+    """Which kinds of shops customers look at, and in which order, before they pay."""
+    return sessions.view_payment_paths(_t(spark, lake_dir, "user_pay"), _t(spark, lake_dir, "user_view"),
+                                       _t(spark, lake_dir, "shop_info"))
+
+
 # --- the message feed, in batch -------------------------------------------------------
 
 def ingest_log_lines(spark, lake_dir):

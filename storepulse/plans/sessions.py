@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.asof import latest_event_at_or_before
@@ -45,6 +45,42 @@ def view_pay_attribution(pay: DataFrame, views: DataFrame, window_minutes: int =
                   .withColumn("share", F.col("attributed") / F.col("payments")))
 
 
+def view_payment_paths(pay: DataFrame, views: DataFrame, shops: DataFrame, most_days: int = 30) -> DataFrame:
+    """(path, paid_category, payments): the categories customers look at, in order, before they pay.
+
+    A view leads to its user's next payment, at any shop, if that comes within
+    ``most_days`` times 24 hours.  Payments of one user at the same time share their
+    views.  A path has the category codes of the viewed shops by time, then shop;
+    neighbours with equal codes count once.  It is empty for payments without views.
+    Events without a user, a time or a shop of known category are left out.
+    """
+    categories = shops.where(F.col("cate_3_code").isNotNull()).select("shop_id", F.col("cate_3_code").alias("category"))
+    paid = (_complete(pay).groupBy("user_id", "shop_id", F.col("time_stamp").alias("paid_at"))
+                          .agg(F.count(F.lit(1)).alias("n")).join(categories, "shop_id"))
+    seen = _complete(views).select("user_id", "shop_id", "time_stamp").distinct().join(categories, "shop_id")
+
+    def mirrored(time: str) -> Column:
+        # Time runs backwards, so that the next payment becomes the latest one.
+        middle = F.lit("2000-01-01").cast("timestamp_ntz")
+        return middle + (middle - F.col(time))
+
+    found = latest_event_at_or_before(seen.withColumn("back", mirrored("time_stamp")),
+                                      paid.select("user_id", mirrored("paid_at").alias("back_paid")),
+                                      ["user_id"], "back", "back_paid", "next_paid")
+    found = found.withColumn("paid_at", mirrored("next_paid"))
+    found = found.where(F.col("paid_at") <= F.col("time_stamp") + F.make_dt_interval(F.lit(most_days)))
+    # Only changes of category are gathered: what the path will hold.
+    in_order = Window.partitionBy("user_id", "paid_at").orderBy("time_stamp", "shop_id")
+    steps = (found.withColumn("previous", F.lag("category").over(in_order))
+                  .where(~F.col("category").eqNullSafe(F.col("previous"))))
+    ordered = F.array_sort(F.collect_list(F.struct("time_stamp", "shop_id", "category")))
+    paths = (steps.groupBy("user_id", "paid_at").agg(ordered.alias("steps"))
+                  .select("user_id", "paid_at", F.array_join("steps.category", ">").alias("path")))
+    return (paid.join(paths, ["user_id", "paid_at"], "left")
+                .groupBy(F.coalesce("path", F.lit("")).alias("path"), F.col("category").alias("paid_category"))
+                .agg(F.sum("n").cast("long").alias("payments")))
+
+
 # Reference SQL (DuckDB) for the functions above.
 USER_VIEW_SESSIONS_SQL = """
 WITH v AS (SELECT user_id, shop_id, time_stamp FROM user_view WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL),
@@ -75,3 +111,19 @@ SELECT shop_id, CAST(sum(pay_rows) AS BIGINT) AS payments,
        coalesce(sum(pay_rows) FILTER (WHERE gap_seconds <= 7200), 0) / sum(pay_rows) AS share
 FROM l GROUP BY shop_id
 """
+
+VIEW_PAYMENT_PATHS_SQL = """
+WITH c AS (SELECT shop_id, cate_3_code AS category FROM shop_info WHERE cate_3_code IS NOT NULL),
+v AS (SELECT DISTINCT user_id, time_stamp AS seen_at, shop_id, category FROM user_view JOIN c USING (shop_id)
+      WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL),
+p AS (SELECT user_id, time_stamp AS paid_at, category AS paid_category, count(*) AS n FROM user_pay JOIN c USING (shop_id)
+      WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL GROUP BY ALL),
+m AS (SELECT v.*, q.paid_at FROM v ASOF JOIN (SELECT DISTINCT user_id, paid_at FROM p) q
+      ON v.user_id = q.user_id AND v.seen_at <= q.paid_at),
+r AS (SELECT *, lag(category) OVER (PARTITION BY user_id, paid_at ORDER BY seen_at, shop_id) AS previous
+      FROM m WHERE paid_at <= seen_at + INTERVAL 720 HOUR),
+j AS (SELECT user_id, paid_at, string_agg(CAST(category AS VARCHAR), '>' ORDER BY seen_at, shop_id) AS path
+      FROM r WHERE previous IS DISTINCT FROM category GROUP BY ALL)
+SELECT coalesce(path, '') AS path, paid_category, CAST(sum(n) AS BIGINT) AS payments
+FROM p LEFT JOIN j USING (user_id, paid_at) GROUP BY ALL
+"""
