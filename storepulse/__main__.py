@@ -75,6 +75,10 @@ def main(argv=None) -> int:
     ref.add_argument("--journal", required=True, help="folder that keeps what earlier refreshes have done")
     ref.add_argument("--reports-to-jdbc", action="store_true", help="publish to the JDBC database, not the catalog")
     _add_jdbc(ref, required=True)
+    erase = sub.add_parser("erase-users", help="remove the identity of listed users from a catalog database")
+    erase.add_argument("--database", required=True)
+    erase.add_argument("--users", required=True, help="text file with one user id a line")
+    erase.add_argument("--journal", required=True, help="folder that keeps what earlier erasures have done")
     st = sub.add_parser("stream", help="run a feed stream until it has consumed what is there")
     st.add_argument("name", choices=STREAMS)
     st.add_argument("--lake", required=True)
@@ -148,6 +152,11 @@ def main(argv=None) -> int:
         rows.groupBy("report").count().show()
         return 0
 
+    if args.command == "erase-users":
+        from storepulse.plans.erasure import erase_users
+        erase_users(spark, spark.read.schema("user_id bigint").csv(args.users), args.database, args.journal)
+        return 0
+
     from storepulse.sources.lake import read_parquet_table
     from storepulse.streaming import jobs as streams
     from storepulse.streaming.source import feed_stream

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import (activity, approx, customers, feed, loyalty, models, network, quality, ranges, refresh, reports,
-                              retention, sessions, shops, traffic, turnover, users)
+                              retention, sessions, shops, statements, traffic, turnover, users)
 from storepulse.session import new_work_dir
 from storepulse.sources.catalog import load_event_catalog as load_logs
 from storepulse.sources.lake import Lake, LakeTable, load_inputs, read_parquet_table
@@ -443,3 +443,10 @@ def nightly_lake_refresh(spark, lake_dir):
     load_logs(spark, load_inputs(spark, Lake(location=lake_dir)), database)
     return refresh.refresh_lake(spark, _t(spark, lake_dir, "log_lines"), LakeTable(lake_dir, "shop_info"), database,
                                 new_work_dir(spark, "refresh_journal"))
+
+
+def merchant_monthly_statement(spark, lake_dir):
+    """Write the statements of all shops and months to a fresh folder and read them back."""
+    path = new_work_dir(spark, "statements")
+    statements.write_statements(load_inputs(spark, Lake(location=lake_dir)), path)
+    return statements.read_statements(spark, path)
