@@ -58,7 +58,10 @@ def size_difference(text: str | None, good: bytes, bad: bytes) -> float:
 
 
 def _dictionary(texts: list[str]) -> bytes:
+    """A dictionary of the passages most typical of ``texts``, or the texts themselves if they all fit into one."""
     samples = [b for t in texts for b in _blocks(t.encode())]
+    if sum(map(len, samples)) <= DICTIONARY_BYTES:
+        return b"\n".join(samples)
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
 
 
@@ -77,8 +80,9 @@ def fit_compression(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
                     label: str = "quality", texts: int = TRAINING_TEXTS) -> CompressionModel | None:
     """Learn from up to ``texts`` whole texts of each label, 1 or 0, chosen by a hash of their key.
 
-    Half of them make the dictionaries, half the curve, weighted by how common
-    the labels are.  None if a label has fewer than 20 texts.
+    The curve is fitted on each half of the texts with dictionaries of the other half,
+    weighted by how common the labels are; the model's dictionaries are made of all.
+    None if a label has fewer than two texts.
     """
     known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label")).where("_key is not null")
     counts = {r[0]: r[1] for r in known.where("_label in (0, 1)").groupBy("_label").count().collect()}
@@ -88,17 +92,18 @@ def fit_compression(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
         chosen = some if chosen is None else chosen.unionByName(some)
     contents = docs.select(F.col(key).alias("_doc"), F.col(text).cast("string").alias("_text"))
     rows = (contents.join(F.broadcast(chosen), F.col("_doc") == F.col("_key"))
-                .select("_label", "_text", F.pmod(F.xxhash64("_key"), F.lit(2)))
-                .where("_text is not null").collect())  # bounded by ``texts``
-    halves = [[(label, content) for label, content, half in rows if half == h] for h in (0, 1)]
-    by_label = [[content for label, content in halves[0] if label == value and content] for value in (0, 1)]
-    held = {value: sum(label == value for label, _ in halves[1]) for value in (0, 1)}
-    if min(len(by_label[0]), len(by_label[1]), held[0], held[1]) < 10:
+                .select("_label", "_text").where("_text != ''").orderBy(F.xxhash64("_key"), "_key", "_text")
+                .collect())  # bounded by ``texts``
+    by_label = [[content for label, content in rows if label == value] for value in (0, 1)]
+    if min(map(len, by_label)) < 2:
         return None
+    held = []
+    for half in (0, 1):
+        bad, good = (_dictionary(contents[half::2]) for contents in by_label)
+        held += [(size_difference(content, good, bad), label, counts[label] / len(contents))
+                 for label, contents in enumerate(by_label) for content in contents[1 - half::2]]
+    x, y, weight = np.array(held, float).T
     bad, good = map(_dictionary, by_label)
-    x = np.array([size_difference(content, good, bad) for _, content in halves[1]])
-    y = np.array([label for label, _ in halves[1]], float)
-    weight = np.array([counts[label] / held[label] for label, _ in halves[1]])
     return CompressionModel(good, bad, *_logistic(x, y, weight * len(y) / weight.sum()))
 
 

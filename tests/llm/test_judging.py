@@ -126,6 +126,17 @@ def test_compression_tells_held_out_texts_apart(spark):
     assert compression_classifier.fit_compression(docs, labels.limit(0)) is None
 
 
+def test_compression_learns_from_a_few_labels(spark):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, prose(rng, NORTH if i % 2 else SOUTH, 80)) for i in range(100)],
+                                 "doc_id long, text string")
+    for few in (2, 5):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(60) if i % 2 or i < 2 * few], "doc_id long, quality int")
+        scores = compression_classifier.score_quality(docs, compression_classifier.fit_compression(docs, labels))
+        found = {r.doc_id: r.score for r in scores.where("doc_id >= 60").collect()}
+        assert min(found[i] for i in found if i % 2) > max(found[i] for i in found if not i % 2)
+
+
 def test_fewest_bytes_move():
     sizes, capacities = [50, 10, 40], [25, 25, 25, 25]
     moved = resharding.cheapest_transfers(sizes, capacities)
