@@ -9,6 +9,7 @@ Parameters take the documented defaults; call the functions in
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from storepulse.plans import (activity, approx, customers, feed, loyalty, models
 from storepulse.session import new_work_dir
 from storepulse.sources.catalog import load_event_catalog as load_logs
 from storepulse.sources.lake import Lake, LakeTable, load_inputs, read_parquet_table
-from storepulse.sources.sinks import ParquetSink
+from storepulse.sources.sinks import ParquetSink, VersionedSink
 from storepulse.streaming import jobs as streams
 from storepulse.streaming.source import feed_stream
 
@@ -450,3 +451,11 @@ def merchant_monthly_statement(spark, lake_dir):
     path = new_work_dir(spark, "statements")
     statements.write_statements(load_inputs(spark, Lake(location=lake_dir)), path)
     return statements.read_statements(spark, path)
+
+
+def report_changes(spark, lake_dir, last_day=dt.date(2016, 9, 30)):
+    """Publish the seven reports as of ``last_day``, then from all events, and return what the second time changes."""
+    root, inputs = new_work_dir(spark, "report_versions"), load_inputs(spark, Lake(location=lake_dir))
+    for version, known in enumerate((inputs.until(last_day), inputs), start=1):
+        reports.publish_reports(spark, known, VersionedSink(root, version))
+    return refresh.report_changes(spark, VersionedSink(root, 2))

@@ -21,7 +21,7 @@ from storepulse.session import stored
 from storepulse.sources.catalog import LOGS, replace_load
 from storepulse.sources.journal import RunJournal
 from storepulse.sources.lake import Lake
-from storepulse.sources.sinks import CatalogSink
+from storepulse.sources.sinks import CatalogSink, VersionedSink
 
 MESSAGES = ("topic string, slot int, seq bigint, arrived_at timestamp_ntz, value string, user_id bigint, "
             "shop_id bigint, time_stamp timestamp_ntz, reason string, load string")
@@ -98,3 +98,21 @@ def published_rows(spark: SparkSession, sink) -> DataFrame:
                                             F.col(value).cast("double").alias("value"))
         rows = one if rows is None else rows.unionByName(one)
     return rows
+
+
+def report_changes(spark: SparkSession, sink: VersionedSink) -> DataFrame:
+    """What the sink's version of the seven tables adds, removes or changes.
+
+    (report, shop_id, period, change, old_value, new_value); the values are equal where
+    only another column of the report has changed.
+    """
+    rows = None
+    for name in REPORT_TABLES:
+        value, period = REPORT_VALUES[name]
+        changes = sink.changes(spark, name).withColumn("row", F.coalesce("new", "old"))
+        label = F.col(f"row.{period}").cast("string") if period else F.lit("")
+        one = changes.select(F.lit(name).alias("report"), "row.shop_id", label.alias("period"), "change",
+                             F.col(f"old.{value}").cast("double").alias("old_value"),
+                             F.col(f"new.{value}").cast("double").alias("new_value"))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows

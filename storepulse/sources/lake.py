@@ -10,6 +10,7 @@ snapshot of the inputs.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,11 @@ class Inputs:
     user_view: DataFrame
     shop_info: DataFrame
 
+    def until(self, last_day: dt.date) -> Inputs:
+        """The logs as they were after ``last_day``; events without a time belong to every day."""
+        known = F.col("time_stamp").isNull() | (F.col("time_stamp") < F.date_add(F.lit(last_day), 1))
+        return Inputs(self.user_pay.where(known), self.user_view.where(known), self.shop_info)
+
 
 def load_inputs(spark: SparkSession, lake: Lake, shops: ShopDatabase | None = None) -> Inputs:
     """Bind the logs from the lake and the shops from the database (or the lake)."""
