@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import calendar as cal
+from storepulse.session import spread
 
 HISTORY = ("2015-06-01", "2016-10-31")
 
@@ -21,8 +22,9 @@ def _timed(events: DataFrame) -> DataFrame:
 
 def daily_shop_counts(events: DataFrame, count_name: str, distinct_name: str) -> DataFrame:
     """Rows and distinct non-NULL users per (shop_id, day)."""
-    return (_timed(events)
-            .groupBy("shop_id", cal.event_date("time_stamp").alias("day"))
+    dated = _timed(events).select("shop_id", cal.event_date("time_stamp").alias("day"), "user_id")
+    return (spread(dated, "shop_id", "day")
+            .groupBy("shop_id", "day")
             .agg(F.count(F.lit(1)).alias(count_name),
                  F.countDistinct("user_id").alias(distinct_name)))
 
