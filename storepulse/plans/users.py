@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.ranking import top_k, with_rank
+from storepulse.session import spread
 
 
 def user_payment_profile(pay: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def user_payment_profile(pay: DataFrame) -> DataFrame:
 
 def user_favorite_shop(pay: DataFrame) -> DataFrame:
     """For each user, the shop with most of their payments (ties: smaller shop_id)."""
-    per_shop = (pay.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull())
+    known = pay.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull()).select("user_id", "shop_id")
+    per_shop = (spread(known, "user_id")
                    .groupBy("user_id", "shop_id").agg(F.count(F.lit(1)).alias("n")))
     best = F.max(F.struct(F.col("n"), (-F.col("shop_id")).alias("neg_shop")))
     agg = per_shop.groupBy("user_id").agg(best.alias("best"), F.sum("n").alias("total"))
