@@ -11,11 +11,12 @@ from storepulse.session import spread
 
 def user_payment_profile(pay: DataFrame) -> DataFrame:
     """Per user: payments, distinct shops, active dates, first and last payment."""
-    return (pay.where(F.col("user_id").isNotNull())
+    return (spread(pay.where(F.col("user_id").isNotNull()), "user_id")
                .groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("payments"),
-                    F.countDistinct("shop_id").alias("shops"),
-                    F.countDistinct(F.to_date("time_stamp")).alias("active_days"),
+                    # Two distinct counts would copy every row and shuffle the copies.
+                    F.size(F.collect_set("shop_id")).cast("long").alias("shops"),
+                    F.size(F.collect_set(F.to_date("time_stamp"))).cast("long").alias("active_days"),
                     F.min("time_stamp").alias("first_paid_at"),
                     F.max("time_stamp").alias("last_paid_at")))
 
