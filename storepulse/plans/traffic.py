@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import calendar as cal
 from storepulse.operators.ranking import top_k
 from storepulse.plans.customers import spend_per_payer
+from storepulse.session import spread
 
 GRAINS = ("month", "week", "day")
 
@@ -108,10 +109,12 @@ def most_viewed_profile(views: DataFrame, pay: DataFrame, shops: DataFrame, k: i
 def view_to_pay_conversion(views: DataFrame, pay: DataFrame, shops: DataFrame) -> DataFrame:
     """Per viewed known shop: views, viewers, payments, buyers and the two ratios."""
     view_counts = of_known_shops(views.groupBy("shop_id").agg(F.count(F.lit(1)).alias("views")), shops)
-    viewers = (views.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull())
-                    .select("shop_id", "user_id").distinct())
-    payers = (pay.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull())
-                 .select("shop_id", "user_id").distinct())
+
+    def visitors(events: DataFrame) -> DataFrame:
+        known = events.where(F.col("user_id").isNotNull() & F.col("shop_id").isNotNull()).select("shop_id", "user_id")
+        return spread(known, "shop_id", "user_id").distinct()
+
+    viewers, payers = visitors(views), visitors(pay)
     viewer_stats = (viewers.join(payers.withColumn("paid", F.lit(1)), ["shop_id", "user_id"], "left")
                            .groupBy("shop_id")
                            .agg(F.count(F.lit(1)).alias("viewers"),
