@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.numeric import round_half_up, safe_divide
 from storepulse.operators.ranking import desc_nulls_last, top_k, top_k_per_group
+from storepulse.session import spread
 
 # City codes of the four first-tier cities (Beijing, Guangzhou, Shanghai,
 # Shenzhen) and the category code of tea drinks: the default ranked segment.
@@ -139,10 +140,10 @@ def popularity_by_group(pay: DataFrame, shops: DataFrame, by: str = "cate_3_code
 
 def repeat_payer_rate(pay: DataFrame, shops: DataFrame) -> DataFrame:
     """Share of a shop's payers who paid on at least two different dates."""
-    per_user = (pay.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
-                   .groupBy("shop_id", "user_id")
-                   .agg(F.min(F.to_date("time_stamp")).alias("first"),
-                        F.max(F.to_date("time_stamp")).alias("last")))
+    dated = (pay.where(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
+                .select("shop_id", "user_id", F.to_date("time_stamp").alias("day")))
+    per_user = (spread(dated, "shop_id", "user_id")
+                .groupBy("shop_id", "user_id").agg(F.min("day").alias("first"), F.max("day").alias("last")))
     per_user = per_user.join(shops.select("shop_id"), "shop_id", "left_semi")
     return (per_user.groupBy("shop_id")
                     .agg(F.count(F.lit(1)).alias("payers"),
