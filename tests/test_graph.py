@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from storepulse.operators import graph
 from storepulse.operators.cooccurrence import pair_counts
 from storepulse.operators.graph import connected_components, weighted_pagerank
 from storepulse.plans import network
@@ -136,3 +137,14 @@ def test_pairs_of_a_large_basket_are_split_without_loss(spark):
 def test_a_graph_without_edges_has_no_ranks(spark):
     checkpoint_root(spark)
     assert weighted_pagerank(spark.createDataFrame([], "src long, dst long, weight long")).collect() == []
+
+
+def test_ranks_take_few_steps(spark, monkeypatch):
+    # Two parts of very different weight, between which ranks flow only by teleports: applying the formula
+    # again and again takes over a hundred steps.
+    steps, inflow = [], graph._inflow
+    monkeypatch.setattr(graph, "_inflow", lambda *args: steps.append(1) or inflow(*args))
+    edges = [(1, 2, 100), (2, 3, 50), (3, 1, 70), (4, 5, 1), (5, 6, 2)]
+    found = weighted_pagerank(spark.createDataFrame(edges, "src long, dst long, weight long")).collect()
+    assert abs(sum(r["rank"] for r in found if r.node <= 3) - 0.5) < 1e-9
+    assert len(steps) <= 10
