@@ -148,3 +148,17 @@ def test_ranks_take_few_steps(spark, monkeypatch):
     found = weighted_pagerank(spark.createDataFrame(edges, "src long, dst long, weight long")).collect()
     assert abs(sum(r["rank"] for r in found if r.node <= 3) - 0.5) < 1e-9
     assert len(steps) <= 10
+
+
+def test_components_count_only_pairs_of_shops_not_linked_yet(spark, monkeypatch):
+    # Made-up payments: shops 1 to 6 share many payers; 7 and 8 meet only beside the popular shop 1, which links
+    # neither, and 9 shares too few payers with any.
+    visits = [(user, shop) for user in range(20) for shop in range(1, 7)]
+    visits += [(100 + i, shop) for i in range(2) for shop in (1, 7, 8)] + [(102, 7), (102, 8)]
+    visits += [(200, 9), (201, 9), (202, 9), (200, 1), (201, 2)]
+    counted, pair_counts = [], network.pair_counts
+    monkeypatch.setattr(network, "pair_counts", lambda rows, *names: counted.append(rows) or pair_counts(rows, *names))
+    found = network.shop_customer_components(spark.createDataFrame(visits, "user_id long, shop_id long"),
+                                             spark.createDataFrame([(i,) for i in range(1, 10)], "shop_id long"))
+    assert {tuple(r) for r in found.collect()} == {(i, 1, 6) for i in range(1, 7)} | {(7, 7, 2), (8, 7, 2)}
+    assert {r.user_id for r in counted[0].collect()} == {100, 101, 102, 200, 201}
