@@ -1,7 +1,7 @@
 """Views and viewers in any date range, from totals that are stored once.
 
-The calendar is cut into blocks of 1, 2, 4, ... days.  For each shop and block the
-views and a sketch of the viewers are stored.  Any range consists of at most two
+The calendar is cut into blocks of 1, 4, 16, ... days.  For each shop and block the
+views and a sketch of the viewers are stored.  Any range consists of at most six
 blocks of each length, so a year takes about a dozen rows a shop.
 """
 
@@ -13,8 +13,10 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Blocks of up to 2 ** 10 days.
-LEVELS = 11
+from storepulse.session import spread
+
+# Blocks of level n have 2 ** n days.
+LEVELS = (0, 2, 4, 6, 8, 10)
 # The sketches' relative standard error is 0.8 %; small numbers are exact.
 SKETCH_SIZE = 14
 TOTALS = "shop_id bigint, block bigint, views bigint, viewers binary, level int"
@@ -31,27 +33,30 @@ def add_views(views: DataFrame, path: str) -> None:
     added up when they are read.
     """
     timed = views.where(F.col("shop_id").isNotNull() & F.col("time_stamp").isNotNull())
-    daily = (timed.groupBy("shop_id", F.unix_date(F.to_date("time_stamp")).alias("day"))
+    daily = (timed.groupBy("shop_id", F.unix_date(F.to_date("time_stamp")).cast("long").alias("block"))
                   .agg(F.count(F.lit(1)).alias("views"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("viewers")))
-    blocks = F.explode(F.array(*(F.struct(F.lit(level).alias("level"),
-                                          F.floor(F.col("day") / 2 ** level).alias("block")) for level in range(LEVELS))))
-    totals = (daily.select("shop_id", "views", "viewers", blocks.alias("b")).groupBy("shop_id", "b.level", "b.block")
+    # A shop's days are few next to its views, and make all its blocks.
+    daily = spread(daily, "shop_id")
+    longer = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), F.floor(F.col("block") / 2 ** level).alias("block"))
+                                 for level in LEVELS[1:])))
+    blocks = (daily.select("shop_id", "views", "viewers", longer.alias("b")).groupBy("shop_id", "b.level", "b.block")
                    .agg(F.sum("views").alias("views"), F.hll_union_agg("viewers").alias("viewers")))
+    totals = daily.withColumn("level", F.lit(LEVELS[0])).unionByName(blocks)
     totals.select("shop_id", "block", "views", "viewers", "level").write.mode("append").partitionBy("level").parquet(path)
 
 
 def range_blocks(start: dt.date, end: dt.date) -> Iterator[tuple[int, int]]:
     """(level, block) of the fewest blocks that make up the days from ``start`` to ``end``."""
-    first, stop, level = (start - _EPOCH).days, (end - _EPOCH).days + 1, 0
-    while first < stop and level < LEVELS - 1:
-        if first % 2:
+    first, stop = (start - _EPOCH).days, (end - _EPOCH).days + 1
+    for level in LEVELS[:-1]:
+        while first < stop and first % 4:
             yield level, first
             first += 1
-        if stop % 2 and first < stop:
+        while first < stop and stop % 4:
             stop -= 1
             yield level, stop
-        first, stop, level = first // 2, stop // 2, level + 1
-    yield from ((level, block) for block in range(first, stop))
+        first, stop = first // 4, stop // 4
+    yield from ((LEVELS[-1], block) for block in range(first, stop))
 
 
 def views_in_date_ranges(spark: SparkSession, path: str, shops: DataFrame,

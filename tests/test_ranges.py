@@ -46,3 +46,13 @@ def test_equals_direct_counts(spark, request, lake, tmp_path):
         mine = found[r.shop_id, r.range_start, r.range_end]
         assert mine.views == r.views
         assert abs(mine.viewers_estimate - r.viewers) <= (0.05 * r.viewers if r.viewers >= 100 else 0)
+
+
+def test_few_totals_are_stored(spark, tmp_path):
+    # A shop viewed on each of 64 days that start with a block of the longest length.
+    days = spark.range(64).selectExpr("1L as user_id", "1L as shop_id",
+                                      "cast(date_add(date'1970-01-01', cast(16384 + id as int)) as timestamp_ntz) as time_stamp")
+    ranges.add_views(days, str(tmp_path / "totals"))
+    stored = spark.read.parquet(str(tmp_path / "totals"))
+    assert {r.level: r["count"] for r in stored.groupBy("level").count().collect()} == {0: 64, 2: 16, 4: 4, 6: 1, 8: 1, 10: 1}
+    assert stored.groupBy("level").sum("views").where("`sum(views)` <> 64").isEmpty()
